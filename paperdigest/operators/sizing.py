@@ -1,0 +1,29 @@
+"""Broadcast only what is proven small.
+
+Tables that grow with the data (ledger, index, feed) are never hinted: Spark
+broadcasts them only while Catalyst's size estimate is under
+``spark.sql.autoBroadcastJoinThreshold``, and AQE re-plans from measured
+shuffle sizes. An explicit broadcast is used for sides whose size is bounded,
+either by construction (one row, one row per partition) or by a row count
+taken first, as here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a counted side may have to be broadcast on purpose.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """(``broadcast(df)``, True) when ``df`` has at most ``max_rows`` rows, else (df, False).
+
+    The count is one small job over a table that is expected to be small
+    (queries, glossary); past the bound the caller's plan uses a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
