@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as X
 from ..params import RunParams
+from ..session import checkpoint_root
 
 
 def ts_literal(value) -> F.Column:
@@ -160,7 +161,8 @@ def global_positions(ordered: DataFrame, name: str) -> DataFrame:
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
-    tagged = tagged.checkpoint() if spark.sparkContext.getCheckpointDir() else tagged.cache()
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     offsets = counts.withColumn(
         "_offset",

@@ -8,6 +8,7 @@ cut long lineages.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,21 +36,27 @@ def build_session(master: str | None = None, app_name: str = "paperdigest", **co
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session.
+    """The shared checkpoint folder of this session, set on the SparkContext.
 
-    Read from ``spark.checkpoint.dir`` or from the directory set on the
-    SparkContext. There is no fallback to a machine-local folder: a job that
-    must write and finds nothing configured fails with a clear message.
+    Read from ``spark.checkpoint.dir`` or from the directory already set on
+    the SparkContext. Only a session with a ``local`` master and no setting
+    gets a fresh folder under the system temp folder (there every executor
+    runs on this machine); a cluster session without the setting fails with a
+    clear message rather than write to machine-local disk.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir) before running jobs that write"
-        )
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that write"
+            )
+        root = tempfile.mkdtemp(prefix="paperdigest-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
