@@ -34,7 +34,7 @@ def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 FEED_SCAN_SQL = f"""
 SELECT {SHORT_ID_SQL} AS arxiv_id, entry_id_full, title,
-       CASE WHEN authors IS NULL THEN NULL ELSE list_transform(authors, a -> a.name) END AS authors,
+       CASE WHEN authors IS NULL THEN NULL ELSE list_transform(authors, lambda a: a.name) END AS authors,
        summary, published, updated, pdf_url, categories, primary_category, fetch_run_id, fetched_at
 FROM feed_entries
 """
@@ -47,7 +47,7 @@ def category_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 CATEGORY_FILTER_SQL = f"""
 SELECT {SHORT_ID_SQL} AS arxiv_id, fetch_run_id, published,
-       CAST(len(list_distinct(list_filter(categories, c -> c IN
+       CAST(len(list_distinct(list_filter(categories, lambda c: c IN
          ('cs.AI','cs.LG','cs.CL','cs.CV','cs.NE','stat.ML','cs.IR','cs.DB')))) AS INTEGER) AS n_wanted
 FROM feed_entries WHERE {WANTED_SQL}
 """
@@ -84,7 +84,7 @@ def paper_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PAPER_PROJECTION_SQL = f"""
-SELECT {SHORT_ID_SQL} AS arxiv_id, entry_id_full, title, list_transform(authors, a -> a.name) AS authors,
+SELECT {SHORT_ID_SQL} AS arxiv_id, entry_id_full, title, list_transform(authors, lambda a: a.name) AS authors,
        replace(summary, chr(10), ' ') AS summary, strftime(published, '%Y-%m-%d %H:%M:%S') AS published_date,
        pdf_url, categories
 FROM feed_entries WHERE {USABLE_SQL}

@@ -109,9 +109,9 @@ METADATA_PROJECTION_SQL = f"""
 WITH {BATCH_SQL}
 SELECT arxiv_id, replace(summary, chr(10), ' ') AS text,
        struct_pack(arxiv_id := arxiv_id, title := title,
-                   authors := coalesce(array_to_string(list_filter(list_transform(authors, a -> a.name), x -> x IS NOT NULL), ', '), ''),
+                   authors := coalesce(array_to_string(list_filter(list_transform(authors, lambda a: a.name), lambda x: x IS NOT NULL), ', '), ''),
                    published_date := strftime(published, '%Y-%m-%d %H:%M:%S'), pdf_url := pdf_url,
-                   categories := coalesce(array_to_string(list_filter(categories, x -> x IS NOT NULL), ', '), '')) AS metadata
+                   categories := coalesce(array_to_string(list_filter(categories, lambda x: x IS NOT NULL), ', '), '')) AS metadata
 FROM papers
 """
 

@@ -23,7 +23,7 @@ WEEK = (dt.date(2024, 5, 8), dt.date(2024, 5, 14))
 # Squared distance of index_nodes n to query q, rounded, as SQL text.
 _SQ_L2 = (
     "round(list_sum(list_transform(list_zip(n.vector, q.vector), "
-    "z -> (z[1]::DOUBLE - z[2]::DOUBLE) * (z[1]::DOUBLE - z[2]::DOUBLE))), 6)"
+    "lambda z: (z[1]::DOUBLE - z[2]::DOUBLE) * (z[1]::DOUBLE - z[2]::DOUBLE))), 6)"
 )
 
 
@@ -74,9 +74,9 @@ def topk_vectors_cosine(spark: SparkSession, folder: str, query_id: int = QUERY_
 TOPK_VECTORS_COSINE_SQL = """
 WITH d AS (
   SELECT n.node_id, n.arxiv_id,
-         list_sum(list_transform(list_zip(n.vector, q.vector), z -> z[1]::DOUBLE * z[2]::DOUBLE)) AS dp,
-         sqrt(list_sum(list_transform(n.vector, x -> x::DOUBLE * x::DOUBLE))) AS nn,
-         sqrt(list_sum(list_transform(q.vector, x -> x::DOUBLE * x::DOUBLE))) AS nq
+         list_sum(list_transform(list_zip(n.vector, q.vector), lambda z: z[1]::DOUBLE * z[2]::DOUBLE)) AS dp,
+         sqrt(list_sum(list_transform(n.vector, lambda x: x::DOUBLE * x::DOUBLE))) AS nn,
+         sqrt(list_sum(list_transform(q.vector, lambda x: x::DOUBLE * x::DOUBLE))) AS nq
   FROM index_nodes n, retrieval_queries q
   WHERE q.query_id = 1 AND len(n.vector) = 64
 ), c AS (
