@@ -62,19 +62,31 @@ def token_bucket(token: Column, dim: int = EMBED_DIM) -> Column:
 
 
 def hashed_counts(text: str | Column, dim: int = EMBED_DIM) -> Column:
-    """Token counts per hash bucket as an array of ``dim`` longs."""
+    """Token counts per hash bucket as an array of ``dim`` longs; null for null text.
+
+    Each token is hashed once and its bucket written as one character; the
+    count of bucket b is then the number of its characters in that string,
+    found with native string functions. The string enters the per-bucket
+    lambda as an array argument, so it is built once per row.
+    """
     text = col_(text)
-    buckets = F.transform(ascii_tokens(text), lambda t: token_bucket(t, dim))
-    # One pass over the tokens: each token is hashed once and bumps its bucket.
-    zeros = F.array_repeat(F.lit(0).cast("long"), dim)
-    counts = F.aggregate(
-        buckets, zeros, lambda acc, b: F.transform(acc, lambda c, i: F.when(i == b, c + 1).otherwise(c))
+    codes = F.concat_ws("", F.transform(ascii_tokens(text), lambda t: F.chr(token_bucket(t, dim) + 48)))
+    counts = F.zip_with(
+        F.sequence(F.lit(0), F.lit(dim - 1)),
+        F.array_repeat(codes, dim),
+        lambda b, s: (F.length(s) - F.length(F.replace(s, F.chr(b + 48), F.lit("")))).cast("long"),
     )
     return F.when(text.isNotNull(), counts)
 
 
-def l2_normalise(counts: str | Column) -> Column:
-    """Counts divided by their Euclidean norm (64-bit floats); null when all are 0 or null."""
+def l2_normalise(counts: str | Column, dim: int = EMBED_DIM) -> Column:
+    """Counts divided by their Euclidean norm (64-bit floats); null when all are 0 or null.
+
+    The norm enters the element-wise division as an array argument rather
+    than as an outer reference inside the lambda, so it is computed once per
+    row instead of once per element.
+    """
     counts = col_(counts)
     total = F.aggregate(counts, F.lit(0.0), lambda acc, c: acc + c * c)
-    return F.when(total > 0, F.transform(counts, lambda c: c / F.sqrt(total)))
+    norms = F.array_repeat(F.sqrt(total), dim)
+    return F.when(total > 0, F.zip_with(counts, norms, lambda c, z: c / z))

@@ -22,7 +22,7 @@ from ..params import EMBED_DIM
 def embed_hash(df: DataFrame, text_col: str = "text", out_col: str = "vector", dim: int = EMBED_DIM) -> DataFrame:
     """Add ``out_col``: L2-normalised hashed token counts (doubles), null without tokens."""
     counted = df.withColumn("_counts", V.hashed_counts(F.col(text_col), dim))
-    return counted.withColumn(out_col, V.l2_normalise("_counts")).drop("_counts")
+    return counted.withColumn(out_col, V.l2_normalise("_counts", dim)).drop("_counts")
 
 
 EmbedModel = Callable[[list[str]], list[list[float]]]

@@ -74,8 +74,13 @@ def assign_node_ids(nodes: DataFrame, first_id: int) -> DataFrame:
 
 
 def build_nodes(papers: DataFrame, run: RunParams, embed_model: Callable | None = None) -> DataFrame:
-    """Index rows (without node_id) for the given papers: windows, vectors, metadata."""
-    meta = IN.metadata(papers).join(papers.select("arxiv_id", "published"), "arxiv_id")
+    """Index rows (without node_id) for the given papers: windows, vectors, metadata.
+
+    A run's papers are few bytes but much CPU (tokenising and hashing), so they
+    are spread over all task slots by id before the windows are cut.
+    """
+    spread = papers.repartition(papers.sparkSession.sparkContext.defaultParallelism, "arxiv_id")
+    meta = IN.metadata(spread).join(spread.select("arxiv_id", "published"), "arxiv_id")
     windows = CH.word_windows(meta, text_col="text", keep=["arxiv_id", "metadata", "published"])
     if embed_model is None:
         embedded = EM.embed_hash(windows, "text", "vector")
