@@ -41,8 +41,12 @@ def new_rows(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def new_papers(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per new id, the latest fetched record."""
-    return latest_per_id(new_rows(batch_rows, ledger))
+    """One row per new id, the latest fetched record.
+
+    The latest record per id is picked first (a hash aggregate with partial
+    results), so a repeated id is one row before the ledger join shuffles it.
+    """
+    return new_rows(latest_per_id(batch_rows), ledger)
 
 
 def already_processed(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -57,8 +61,9 @@ def already_processed(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:
 def ingest_summary(feed: DataFrame, ledger: DataFrame, run: RunParams) -> DataFrame:
     """inspected, rejected, known and new counts of one run, as one row.
 
-    One pass: the inspected rows are tagged with a reject flag and left-joined
-    to the ledger ids; conditional counts give all four numbers.
+    Inspected rows are first counted per (id, rejected) (partial aggregation
+    collapses repeated ids), then left-joined to the ledger ids; conditional
+    sums give all four numbers.
     """
     inspected = FD.in_window(FD.wanted(feed), run).select(
         X.short_id().alias("arxiv_id"),
@@ -66,14 +71,15 @@ def ingest_summary(feed: DataFrame, ledger: DataFrame, run: RunParams) -> DataFr
             F.col("entry_id_full").isNull() | F.col("summary").isNull() | F.col("authors").isNull()
         ).alias("_rejected"),
     )
-    ids = ledger.select(F.col("entry_id").alias("arxiv_id")).withColumn("_known", F.lit(True))
-    tagged = inspected.join(ids, "arxiv_id", "left")
-    ok = ~F.col("_rejected")
+    per_id = inspected.groupBy("arxiv_id", "_rejected").agg(F.count(F.lit(1)).alias("_n"))
+    ids = ledger.select(F.col("entry_id").alias("arxiv_id")).distinct().withColumn("_known", F.lit(True))
+    tagged = per_id.join(ids, "arxiv_id", "left")
+    ok = ~F.col("_rejected") & F.col("arxiv_id").isNotNull()
     return tagged.agg(
-        F.count(F.lit(1)).cast("long").alias("inspected"),
-        F.count_if(F.col("_rejected")).cast("long").alias("rejected"),
-        F.count_distinct(F.when(ok & F.col("_known").isNotNull(), F.col("arxiv_id"))).cast("long").alias("known"),
-        F.count_distinct(F.when(ok & F.col("_known").isNull(), F.col("arxiv_id"))).cast("long").alias("new"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("inspected"),
+        F.coalesce(F.sum(F.when(F.col("_rejected"), F.col("_n"))), F.lit(0)).cast("long").alias("rejected"),
+        F.count_if(ok & F.col("_known").isNotNull()).cast("long").alias("known"),
+        F.count_if(ok & F.col("_known").isNull()).cast("long").alias("new"),
     )
 
 
@@ -98,6 +104,20 @@ def retry_set(papers: DataFrame) -> DataFrame:
     return papers.filter(~X.has_ascii_letter("summary")).select("arxiv_id", F.lit("no_text").alias("reason"))
 
 
+def indexed_ids(index: DataFrame, papers: DataFrame) -> DataFrame:
+    """Distinct ids of ``papers`` that already have nodes in the index.
+
+    A paper's nodes live in the partition of its publication day, so the
+    index is read only for the days the papers were published on (partition
+    pruning on a day-partitioned index); the day range is one small aggregate.
+    """
+    bounds = papers.agg(F.min(F.to_date("published")), F.max(F.to_date("published"))).first()
+    if bounds is None or bounds[0] is None:
+        return index.select("arxiv_id").limit(0)
+    days = index.filter(F.col("published_day").between(F.lit(bounds[0]), F.lit(bounds[1])))
+    return days.select("arxiv_id").join(papers.select("arxiv_id"), "arxiv_id", "left_semi").distinct()
+
+
 def indexable(papers: DataFrame) -> DataFrame:
     """New papers whose summary has an ASCII letter, hence at least one embeddable window."""
     return papers.filter(X.has_ascii_letter("summary"))

@@ -135,11 +135,14 @@ def translate_with_model(
             yield pd.DataFrame({"sentence": src, "translated": out, "ok": ok})
 
     translated = distinct.mapInPandas(run, schema)
-    back = sents.join(translated, "sentence", "left").select(
+    # Empty sentences (empty lines) stay out of the join: they are frequent and need no model.
+    filled = sents.filter(F.col("sentence") != "").join(translated, "sentence", "left").select(
         key, "line_no", "sent_no",
         F.coalesce("translated", "sentence").alias("sentence"),
         F.coalesce("ok", F.lit(True)).alias("ok"),
     )
+    empty = sents.filter(F.col("sentence") == "").select(key, "line_no", "sent_no", "sentence", F.lit(True).alias("ok"))
+    back = filled.unionByName(empty)
     status = back.groupBy(key).agg(F.bool_and("ok").alias("ok"))
     text = reassemble(back, key)
     return text.join(status, key).select(key, F.lit(lang).alias("lang"), "text", "ok")

@@ -113,8 +113,7 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, run: RunParams,
     papers = materialise(IN.new_papers(IN.batch(good, run), ledger))
     embeddable = IN.indexable(papers)
 
-    indexed_ids = index.select("arxiv_id").distinct()
-    to_index = embeddable.join(indexed_ids, "arxiv_id", "left_anti")
+    to_index = embeddable.join(IN.indexed_ids(index, embeddable), "arxiv_id", "left_anti")
     nodes = materialise(build_nodes(to_index, run, embed_model))
     n_nodes = nodes.count()
     if n_nodes:
@@ -126,8 +125,7 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, run: RunParams,
         return IngestResult(spark.createDataFrame([], S.LEDGER_SCHEMA), n_nodes, 0, counts)
 
     # Ledger rows only for papers whose nodes are now in the index.
-    now_indexed = index_store.read().select("arxiv_id").distinct()
-    ready = embeddable.join(now_indexed, "arxiv_id", "left_semi")
+    ready = embeddable.join(IN.indexed_ids(index_store.read(), embeddable), "arxiv_id", "left_semi")
     added = materialise(LG.rows_to_add(ready, ledger, run))
     n_ids = added.count()
     if n_ids:
