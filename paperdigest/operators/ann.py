@@ -29,7 +29,7 @@ def default_lists(n_nodes: int) -> int:
     return max(1, min(MAX_LISTS, int(math.ceil(math.sqrt(max(n_nodes, 1))))))
 
 
-def train_quantizer(nodes: DataFrame, n_lists: int, seed: int = 7, max_iter: int = 20):
+def train_quantizer(nodes: DataFrame, n_lists: int, seed: int = 7, max_iter: int = 10):
     """Fit k-means on every valid node vector; returns the fitted model."""
     feats = nodes.select(array_to_vector(F.col("vector").cast("array<double>")).alias("features"))
     return KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features").fit(feats)

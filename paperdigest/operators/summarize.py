@@ -29,12 +29,18 @@ def chunk_centroids(chunked: DataFrame, keys: list[str], dim: int = EMBED_DIM) -
 
 
 def representatives(chunked: DataFrame, n: int = 3, keys: list[str] | None = None) -> DataFrame:
-    """Per chunk the ``n`` nodes nearest its centroid, with a cited line each."""
+    """Per chunk the ``n`` nodes nearest its centroid, with a cited line each.
+
+    The centroid is a window average over the chunk, so the chunk's rows are
+    read once: no aggregate joined back to its own input. Both windows share
+    the chunk partitioning, so there is one shuffle.
+    """
     keys = (keys or []) + ["chunk_id"]
-    cents = chunk_centroids(chunked, keys)
-    joined = chunked.join(cents, keys)
-    scored = joined.withColumn("_d", F.round(V.squared_l2("vector", "centroid"), 6))
-    w = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_d"), "node_id")
+    part = Window.partitionBy(*keys)
+    means = [F.avg(F.col("vector").getItem(i).cast("double")).over(part) for i in range(EMBED_DIM)]
+    with_centroid = chunked.withColumn("centroid", F.array(*means))
+    scored = with_centroid.withColumn("_d", F.round(V.squared_l2("vector", "centroid"), 6))
+    w = part.orderBy(F.asc_nulls_last("_d"), "node_id")
     top = scored.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= n)
     line = F.concat(X.strip(F.col("metadata.title")), F.lit(" [arXiv:"), F.col("arxiv_id"), F.lit("]"))
     return top.select(*keys, F.col("pos").cast("int").alias("pos"), "node_id", "arxiv_id", line.alias("line"))

@@ -83,12 +83,11 @@ def stage_status(spark: SparkSession, folder: str, run: RunParams = DAILY_RUN, p
     return gate_record(counts)
 
 
-def _extractive_answer(items: DataFrame, keys: list[str]) -> DataFrame:
-    """Default single-pass answer per context: the cited first sentence of each node, in rank order."""
+def _extractive_line() -> F.Column:
+    """Default single-pass answer line of a node: its first sentence and citation."""
     first_sentence = F.split(F.coalesce(F.col("text"), F.lit("")), TR.SENTENCE_BREAK, 2).getItem(0)
     pid = F.coalesce(F.col("metadata.arxiv_id"), F.lit("UNKNOWN_ID"))
-    line = F.concat(F.lit("- "), first_sentence, F.lit(" [arXiv:"), pid, F.lit("]"))
-    return items.withColumn("_line", line).groupBy(*keys).agg(CX.ordered_join("rank", "_line", "\n").alias("answer"))
+    return F.concat(F.lit("- "), first_sentence, F.lit(" [arXiv:"), pid, F.lit("]"))
 
 
 def daily_report(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day: dt.date | None = REPORT_DAY,
@@ -96,27 +95,27 @@ def daily_report(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day
     """Single-pass report: top 20 nodes of the day (50 without a day), packed, answered.
 
     One row per context: its number, node count, prompt and answer. The answer
-    comes from a caller's model, else from a deterministic extractive default.
+    comes from a caller's model, else from a deterministic extractive default
+    built in the same aggregation as the context.
     """
     t = Tables(spark, folder)
     k = REPORT_K_DAY if day is not None else REPORT_K_ALL
     query = R.query_row(t.queries(), query_id)
     top = R.topk_nodes(t.index(), query, k, day=day, extra=["text", "metadata"])
-    packed = CX.pack_contexts(top, budget).withColumn("_item", CX.map_item())
+    packed = CX.pack_contexts(top, budget).withColumn("_item", CX.map_item()).withColumn("_line", _extractive_line())
     ctx = packed.groupBy("context_no").agg(
         F.count(F.lit(1)).cast("int").alias("n_nodes"),
         CX.ordered_join("rank", "_item", "\n\n").alias("context"),
+        CX.ordered_join("rank", "_line", "\n").alias("answer"),
     )
     qtext = t.queries().filter(F.col("query_id") == query_id).select(X.strip("query_text").alias("_qt"))
     head, _, rest = REPORT_PROMPT_TEMPLATE.partition("{context_str}")
     mid, _, tail = rest.partition("{query_str}")
-    prompts = ctx.crossJoin(F.broadcast(qtext)).select(
-        "context_no", "n_nodes", F.concat(F.lit(head), F.col("context"), F.lit(mid), F.col("_qt"), F.lit(tail)).alias("prompt")
-    )
+    prompt = F.concat(F.lit(head), F.col("context"), F.lit(mid), F.col("_qt"), F.lit(tail))
+    prompts = ctx.crossJoin(F.broadcast(qtext)).select("context_no", "n_nodes", prompt.alias("prompt"), "answer")
     if model_factory is not None:
-        return SU.complete(prompts, model_factory).select("context_no", "n_nodes", "prompt", "answer")
-    answers = _extractive_answer(packed, ["context_no"])
-    return prompts.join(answers, "context_no").select("context_no", "n_nodes", "prompt", "answer")
+        return SU.complete(prompts.drop("answer"), model_factory).select("context_no", "n_nodes", "prompt", "answer")
+    return prompts
 
 
 def daily_post(spark: SparkSession, folder: str, run: RunParams = DAILY_RUN, query_id: int = QUERY_ID,
