@@ -51,6 +51,30 @@ def cosine_distance(v: str | Column, q: str | Column, dim: int = EMBED_DIM) -> C
     return F.when((nv > 0) & (nq > 0), F.lit(1.0) - dot(v, q, dim) / (nv * nq))
 
 
+def _fold_sum(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def squared_l2_to(v: str | Column, q: Column) -> Column:
+    """Squared L2 to a constant vector ``q``, as one array fold.
+
+    Same sum, same order as :func:`squared_l2`; the compact form keeps the
+    plan small when ``q`` is a literal that would otherwise be folded into
+    64 separate constants.
+    """
+    v = col_(v)
+    return _fold_sum(F.zip_with(v, q, lambda a, b: (a.cast("double") - b.cast("double")) * (a.cast("double") - b.cast("double"))))
+
+
+def cosine_distance_to(v: str | Column, q: Column) -> Column:
+    """Cosine distance to a constant vector ``q``, same arithmetic as :func:`cosine_distance`."""
+    v = col_(v)
+    dot_q = _fold_sum(F.zip_with(v, q, lambda a, b: a.cast("double") * b.cast("double")))
+    nv = F.sqrt(_fold_sum(F.transform(v, lambda a: a.cast("double") * a.cast("double"))))
+    nq = F.sqrt(_fold_sum(F.transform(q, lambda a: a.cast("double") * a.cast("double"))))
+    return F.when((nv > 0) & (nq > 0), F.lit(1.0) - dot_q / (nv * nq))
+
+
 def valid_vector(v: str | Column, dim: int = EMBED_DIM) -> Column:
     """True for a non-null vector of the expected length."""
     return F.coalesce(F.size(col_(v)) == dim, F.lit(False))

@@ -3,10 +3,12 @@
 The index vectors are clustered with Spark ML k-means into ``n_lists``
 lists (about the square root of the node count). A query probes its
 ``n_probe`` nearest list centroids and computes exact distances only for the
-nodes of those lists: an equi-join on the list id replaces the cross join with
-the whole index, so work per query falls from N to about N * n_probe / n_lists.
-Queries bound to a day keep their exact day join (a day is already a small
-candidate set). Returned distances are exact; only membership is approximate.
+nodes of those lists, so work per query falls from N to about
+N * n_probe / n_lists. Both steps are nearest-neighbour scans
+(:func:`.knn.nearest`): the probe scan runs over the centroids, the search
+scan over the nodes keyed by their list. Queries bound to a day keep their
+exact search of that day (a day is already a small candidate set). Returned
+distances are exact; only membership is approximate.
 """
 
 from __future__ import annotations
@@ -15,12 +17,11 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import vectors as V
 from .retrieval import candidate_nodes
-from .sizing import broadcast_if_few
+from .knn import nearest
 
 MAX_LISTS = 65536
 
@@ -53,28 +54,16 @@ def ann_topk(index: DataFrame, queries: DataFrame, n_lists: int | None = None, n
     # The fitted centres live on the driver already (at most MAX_LISTS x 64 values).
     centroids = index.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
-        "list_id int, centroid array<double>",
+        "node_id long, vector array<double>",
     )
 
-    q = queries.select("query_id", "k", "target_day", F.col("vector").alias("_q"))
-    q_side, _ = broadcast_if_few(q)
-    kmax = queries.agg(F.max("k")).first()[0] or 0
+    q = queries.select("query_id", "k", "target_day", "vector")
+    all_q = q.filter(F.col("target_day").isNull())
+    probes = nearest(centroids, all_q.select("query_id", F.lit(n_probe).alias("k"), "vector"))
+    lists = probes.groupBy("query_id").agg(F.collect_list(F.col("node_id").cast("int")).alias("_lists"))
+    probed = nearest(listed, all_q.join(lists, "query_id"), node_key="list_id", query_keys="_lists")
 
-    all_q = q_side.filter(F.col("target_day").isNull())
-    probes = all_q.crossJoin(F.broadcast(centroids)).withColumn("_cd", V.squared_l2("centroid", "_q"))
-    pw = Window.partitionBy("query_id").orderBy("_cd", "list_id")
-    probes = probes.withColumn("_p", F.row_number().over(pw)).filter(F.col("_p") <= n_probe)
-    probed = listed.join(probes.select("query_id", "k", "_q", "list_id"), "list_id")
-
-    day_q = q_side.filter(F.col("target_day").isNotNull())
-    by_day = nodes.join(day_q, nodes["published_day"] == day_q["target_day"])
-
-    cand = probed.select("query_id", "k", "node_id", "vector", "_q").unionByName(
-        by_day.select("query_id", "k", "node_id", "vector", "_q")
-    )
-    scored = cand.withColumn("distance", F.round(V.squared_l2("vector", "_q"), 6))
-    w = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("distance"), "node_id")
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(
-        (F.col("rank") <= F.lit(int(kmax))) & (F.col("rank") <= F.col("k"))
-    )
-    return ranked.filter(F.col("distance").isNotNull()).select("query_id", "rank", "node_id", "distance")
+    day_q = q.filter(F.col("target_day").isNotNull()).withColumn("_days", F.array(F.unix_date("target_day")))
+    by_day = nearest(nodes.withColumn("_day", F.unix_date("published_day")), day_q, node_key="_day",
+                     query_keys="_days")
+    return probed.unionByName(by_day)

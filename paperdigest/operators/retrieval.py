@@ -1,7 +1,11 @@
 """Exact nearest-neighbour retrieval over the vector index.
 
-Distances are computed next to the scan (the query vector is a broadcast
-row), and the top k is bounded before any exchange: a global top-k plans as
+Distances are computed next to the scan: one query's vector (64 numbers) is
+read once and enters the plan as a literal, so the distance is one array
+fold next to the scan, inside the scan's code-generated stage, and no join
+is needed. Many queries go
+through the nearest-neighbour scan of :mod:`.knn`. The top k is bounded
+before any exchange: a global top-k plans as
 TakeOrderedAndProject (per-partition top k, then a merge), and a per-group
 top-k as a row_number filter that Catalyst turns into a partial
 WindowGroupLimit below the shuffle. So no group, however hot, ships more than
@@ -20,11 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import vectors as V
-from .sizing import broadcast_if_few
+from ..params import EMBED_DIM
+from .knn import nearest
 
+# Distance of a node vector to one constant query vector.
 DISTANCES = {
-    "l2": lambda v, q: V.squared_l2(v, q),
-    "cosine": lambda v, q: V.cosine_distance(v, q),
+    "l2": V.squared_l2_to,
+    "cosine": V.cosine_distance_to,
 }
 
 
@@ -47,11 +53,24 @@ def query_row(queries: DataFrame, query_id: int) -> DataFrame:
     return queries.filter(F.col("query_id") == query_id).select(F.col("vector").alias("_q"), "target_day", "k")
 
 
+def query_vector(query: DataFrame, dim: int = EMBED_DIM) -> F.Column:
+    """The vector of a one-row query frame as a literal; a null literal when it is missing or unusable.
+
+    Only the single row is read (ids are unique, so at most ``dim`` numbers
+    reach the driver); a null literal makes every distance null, hence an
+    empty result, as for a query that does not exist.
+    """
+    rows = query.select("_q").limit(1).collect()
+    vec = rows[0][0] if rows else None
+    if vec is None or len(vec) != dim or any(x is None for x in vec):
+        return F.lit(None).cast("array<double>")
+    return F.array(*[F.lit(float(x)) for x in vec])
+
+
 def with_distance(nodes: DataFrame, query: DataFrame, metric: str = "l2") -> DataFrame:
-    """Nodes joined to a single query row (broadcast) with their rounded distance."""
-    joined = nodes.crossJoin(F.broadcast(query.select("_q").limit(1)))
-    dist = F.round(DISTANCES[metric](F.col("vector"), F.col("_q")), 6)
-    return joined.withColumn("distance", dist).drop("_q")
+    """Nodes with their rounded distance to the single query of ``query``."""
+    dist = F.round(DISTANCES[metric](F.col("vector"), query_vector(query)), 6)
+    return nodes.withColumn("distance", dist)
 
 
 def rank_top(scored: DataFrame, k: int, cols: list[str]) -> DataFrame:
@@ -90,28 +109,14 @@ def per_day_topk(index: DataFrame, query: DataFrame, first_day, last_day, k: int
 def multi_query_topk(index: DataFrame, queries: DataFrame, with_arxiv_id: bool = False) -> DataFrame:
     """Exact top-k for every stored query (own k; own day when target_day is set).
 
-    Queries with a day join the nodes of that day by an equi-join on the day,
-    so they never touch other days; queries without a day are crossed with all
-    nodes. The query table is broadcast after its row count is checked; past
-    the bound both joins fall back to shuffle plans.
+    One nearest-neighbour scan serves all queries: a query with a day is
+    compared only with the nodes of that day, a query without one with every
+    node, and only each query's best candidates per partition are shuffled.
     """
-    q = queries.select("query_id", "k", "target_day", F.col("vector").alias("_q"))
-    q_side, small = broadcast_if_few(q)
-    kmax = queries.agg(F.max("k")).first()[0] or 0
-    nodes = candidate_nodes(index).select("node_id", "arxiv_id", "published_day", "vector")
-    day_q = q_side.filter(F.col("target_day").isNotNull())
-    all_q = q_side.filter(F.col("target_day").isNull())
-    by_day = nodes.join(day_q, nodes["published_day"] == day_q["target_day"])
-    whole = nodes.crossJoin(all_q)
-    cand = by_day.unionByName(whole)
-    scored = cand.withColumn("distance", F.round(V.squared_l2("vector", "_q"), 6))
-    w = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("distance"), "node_id")
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(
-        (F.col("rank") <= F.lit(int(kmax))) & (F.col("rank") <= F.col("k"))
-    )
-    ranked = ranked.filter(F.col("distance").isNotNull())
-    cols = ["query_id", "rank", "node_id"] + (["arxiv_id"] if with_arxiv_id else []) + ["distance"]
-    return ranked.select(*cols)
+    nodes = candidate_nodes(index).withColumn("_day", F.unix_date("published_day"))
+    q = queries.withColumn("_days", F.when(F.col("target_day").isNotNull(), F.array(F.unix_date("target_day"))))
+    payload = ["arxiv_id"] if with_arxiv_id else []
+    return nearest(nodes, q, node_key="_day", query_keys="_days", payload=payload)
 
 
 def day_prefix_filter(index: DataFrame, day: dt.date | str) -> DataFrame:

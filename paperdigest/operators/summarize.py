@@ -87,7 +87,7 @@ def daily_themes(index: DataFrame, top: int = 10) -> DataFrame:
 
     tf is a word count per (day, term) with map-side partial aggregation, so a
     term or day that holds a large share of all tokens is combined before the
-    shuffle; N is one aggregate row, broadcast.
+    shuffle; N is one aggregate value, a scalar subquery computed once.
     """
     tokens = index.select("published_day", F.explode(X.ascii_tokens("text")).alias("term"))
     tf = tokens.groupBy("published_day", "term").agg(F.count(F.lit(1)).alias("tf"))
@@ -95,7 +95,7 @@ def daily_themes(index: DataFrame, top: int = 10) -> DataFrame:
     n_days = index.filter(F.col("published_day").isNotNull()).agg(
         F.count_distinct("published_day").alias("n_days")
     )
-    scored = tf.join(df, "term").crossJoin(F.broadcast(n_days))
+    scored = tf.join(df, "term").withColumn("n_days", n_days.scalar())
     scored = scored.withColumn("score", F.col("tf") * F.log(F.col("n_days") / F.col("df")))
     w = Window.partitionBy("published_day").orderBy(F.col("score").desc(), "term")
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)

@@ -70,7 +70,8 @@ def translate_glossary(texts: DataFrame, glossary: DataFrame, lang: str = TARGET
     small_terms, small = broadcast_if_few(terms)
     if small:
         mapping = terms.agg(F.map_from_entries(F.collect_list(F.struct("term", "translation"))).alias("_m"))
-        joined = texts.crossJoin(F.broadcast(mapping))
+        # One map for the whole job, evaluated once as a scalar subquery.
+        joined = texts.withColumn("_m", mapping.scalar())
         return joined.select(key, F.lit(lang).alias("lang"), translate_tokens_expr(F.col(text_col), F.col("_m")).alias("text"))
     return _translate_by_join(texts, terms, lang, key, text_col)
 

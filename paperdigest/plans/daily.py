@@ -79,7 +79,8 @@ def stage_status(spark: SparkSession, folder: str, run: RunParams = DAILY_RUN, p
         .filter(X.post_body("text") != "")
         .agg(F.count(F.lit(1)).alias("post"))
     )
-    counts = ingest.crossJoin(retrieve).crossJoin(post)
+    counts = spark.range(1).select(ingest.scalar().alias("ingest"), retrieve.scalar().alias("retrieve"),
+                                   post.scalar().alias("post"))
     return gate_record(counts)
 
 
@@ -112,7 +113,7 @@ def daily_report(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day
     head, _, rest = REPORT_PROMPT_TEMPLATE.partition("{context_str}")
     mid, _, tail = rest.partition("{query_str}")
     prompt = F.concat(F.lit(head), F.col("context"), F.lit(mid), F.col("_qt"), F.lit(tail))
-    prompts = ctx.crossJoin(F.broadcast(qtext)).select("context_no", "n_nodes", prompt.alias("prompt"), "answer")
+    prompts = ctx.withColumn("_qt", qtext.scalar()).select("context_no", "n_nodes", prompt.alias("prompt"), "answer")
     if model_factory is not None:
         return SU.complete(prompts.drop("answer"), model_factory).select("context_no", "n_nodes", "prompt", "answer")
     return prompts
