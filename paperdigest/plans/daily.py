@@ -41,6 +41,8 @@ from ..sources import posts as PS
 from ..sources.store import VectorIndex
 from ..sources.tables import Tables
 from .ingest_job import IngestPaths, run_ingest
+from .feed_plans import SHORT_ID_SQL, USABLE_SQL, WANTED_SQL
+from .report_plans import BODY_SQL
 from .retrieval_plans import QUERY_ID, REPORT_DAY
 
 STAGES = ("ingest", "retrieve", "post")
@@ -84,6 +86,31 @@ def stage_status(spark: SparkSession, folder: str, run: RunParams = DAILY_RUN, p
     return gate_record(counts)
 
 
+STAGE_STATUS_SQL = f"""
+WITH batch AS (
+  SELECT {SHORT_ID_SQL} AS arxiv_id FROM feed_entries
+  WHERE {USABLE_SQL} AND {WANTED_SQL}
+    AND published BETWEEN TIMESTAMP '2024-05-14 12:00:00' AND TIMESTAMP '2024-05-15 12:00:00'
+), c AS (
+  SELECT
+    (SELECT count(DISTINCT arxiv_id) FROM batch
+      WHERE arxiv_id NOT IN (SELECT entry_id FROM processed_ledger WHERE entry_id IS NOT NULL)) AS ingest,
+    (SELECT count(*) FROM index_nodes WHERE published_day = DATE '2024-05-14') AS retrieve,
+    (SELECT count(*) FROM llm_outputs WHERE stage = 'reduce' AND run_date = DATE '2024-05-15' AND {BODY_SQL} <> '') AS post
+), s AS (
+  SELECT 1 AS stage_no, 'ingest' AS stage, ingest AS n FROM c
+  UNION ALL SELECT 2, 'retrieve', retrieve FROM c
+  UNION ALL SELECT 3, 'post', post FROM c
+), f AS (
+  SELECT *, min(CASE WHEN n = 0 THEN stage_no END) OVER () AS first_zero FROM s
+)
+SELECT CAST(stage_no AS INTEGER) AS stage_no, stage,
+       CAST(CASE WHEN first_zero IS NULL OR stage_no <= first_zero THEN n END AS BIGINT) AS rows,
+       CASE WHEN stage_no > first_zero THEN 'skipped' WHEN n > 0 THEN 'ok' ELSE 'stopped' END AS status
+FROM f
+"""
+
+
 def _extractive_line() -> F.Column:
     """Default single-pass answer line of a node: its first sentence and citation."""
     first_sentence = F.split(F.coalesce(F.col("text"), F.lit("")), TR.SENTENCE_BREAK, 2).getItem(0)

@@ -206,7 +206,49 @@ def fetch_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return MO.fetch_run_summary(t.feed(), t.fetch_runs())
 
 
+FETCH_RUN_SUMMARY_SQL = f"""
+WITH per AS (
+  SELECT fetch_run_id AS run_id, count(*) AS rows,
+         count(*) FILTER (WHERE {WANTED_SQL}) AS wanted,
+         count(*) FILTER (WHERE NOT ({USABLE_SQL})) AS unusable,
+         count(DISTINCT {SHORT_ID_SQL}) AS papers
+  FROM feed_entries GROUP BY fetch_run_id
+), uniq AS (
+  SELECT fetch_run_id AS run_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM feed_entries) GROUP BY 1
+)
+SELECT r.run_id, coalesce(rows, 0)::BIGINT AS rows, coalesce(wanted, 0)::BIGINT AS wanted,
+       coalesce(unusable, 0)::BIGINT AS unusable, coalesce(papers, 0)::BIGINT AS papers,
+       (coalesce(rows, 0) - coalesce(distinct_rows, 0))::BIGINT AS repeats
+FROM fetch_runs r LEFT JOIN per USING (run_id) LEFT JOIN uniq USING (run_id)
+"""
+
+
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch runs of the same day and window compared: rows, ids, ids only they have."""
     t = Tables(spark, folder)
     return MO.source_reconciliation(t.feed(), t.fetch_runs())
+
+
+
+SOURCE_RECONCILIATION_SQL = f"""
+WITH runs AS (
+  SELECT run_id, CAST(started_at AS DATE) AS run_day, days_ago, mode, status FROM fetch_runs
+), grp AS (
+  SELECT run_day, days_ago FROM runs GROUP BY ALL HAVING count(*) >= 2
+), sel AS (
+  SELECT r.* FROM runs r JOIN grp USING (run_day, days_ago)
+), delivered AS (
+  SELECT fetch_run_id AS run_id, count(*) AS rows FROM feed_entries GROUP BY 1
+), ids AS (
+  SELECT DISTINCT s.run_id, s.run_day, s.days_ago, {SHORT_ID_SQL} AS id
+  FROM sel s JOIN feed_entries f ON f.fetch_run_id = s.run_id WHERE {SHORT_ID_SQL} IS NOT NULL
+), seen AS (
+  SELECT run_day, days_ago, id, count(*) AS n_runs FROM ids GROUP BY ALL
+), per AS (
+  SELECT i.run_id, count(*) AS ids, count(*) FILTER (WHERE n_runs = 1) AS only_here
+  FROM ids i JOIN seen USING (run_day, days_ago, id) GROUP BY 1
+)
+SELECT s.run_id, s.run_day, s.mode, s.status, coalesce(rows, 0)::BIGINT AS rows,
+       coalesce(ids, 0)::BIGINT AS ids, coalesce(only_here, 0)::BIGINT AS only_here
+FROM sel s LEFT JOIN delivered USING (run_id) LEFT JOIN per USING (run_id)
+"""
\ No newline at end of file

@@ -22,7 +22,7 @@ from ..params import DEFAULT_RUN, RunParams
 from ..session import new_run_dir
 from ..sources.store import Ledger, VectorIndex
 from ..sources.tables import Tables
-from .feed_plans import SHORT_ID_SQL, USABLE_SQL, WANTED_SQL, WINDOW_SQL
+from .feed_plans import SHORT_ID_SQL, USABLE_SQL, WANTED_SQL, WINDOW_SQL, WS_SQL
 from .ingest_job import IngestPaths, run_ingest
 
 
@@ -269,3 +269,15 @@ WHERE i.arxiv_id IS NULL OR l.entry_id IS NULL
 def author_papers(spark: SparkSession, folder: str) -> DataFrame:
     """Per author name, distinct indexed papers and first and last day."""
     return MO.author_papers(Tables(spark, folder).index())
+
+
+
+AUTHOR_PAPERS_SQL = f"""
+WITH names AS (
+  SELECT arxiv_id, published_day, regexp_replace(a, '^{WS_SQL}+|{WS_SQL}+$', '', 'g') AS author
+  FROM index_nodes, unnest(string_split(metadata.authors, ', ')) AS t(a)
+)
+SELECT author, count(DISTINCT arxiv_id)::BIGINT AS papers, min(published_day) AS first_day,
+       max(published_day) AS last_day
+FROM names WHERE author <> '' GROUP BY author
+"""
\ No newline at end of file

@@ -47,6 +47,18 @@ maps AS (
 MARKER_RE = "(?s)<<<POST_START>>>(.*?)<<<POST_END>>>"
 CITE_RE = r"\[arXiv:(\p{Nd}{4}\.\p{Nd}{4,}[\p{L}\p{Nd}_\-]*)\]"
 WS_RE = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal (quotes doubled; backslashes stay literal)."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _filled_sql(template: str) -> tuple[str, str]:
+    head, _, tail = template.partition("{context_str}")
+    return sql_text(head), sql_text(tail)
+
+
 BODY_SQL = (
     f"regexp_replace(CASE WHEN regexp_matches(text, '{MARKER_RE}') THEN regexp_extract(text, '{MARKER_RE}', 1) "
     f"ELSE text END, '^{WS_RE}+|{WS_RE}+$', '', 'g')"
@@ -115,6 +127,17 @@ def map_prompt(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day:
     return ctx.select("chunk_id", CX.fill_template(template, F.col("context")).alias("prompt"))
 
 
+MAP_PROMPT_SQL = f"""
+WITH {TOP100_SQL}, ctx AS (
+  SELECT chunk_id,
+         string_agg('Paper [arXiv:' || coalesce(metadata.arxiv_id, 'UNKNOWN_ID') || ']:' || chr(10) || coalesce(text, ''),
+                    chr(10) || chr(10) || '---' || chr(10) || chr(10) ORDER BY rank) AS context
+  FROM chunked GROUP BY chunk_id
+)
+SELECT chunk_id, {_filled_sql(MAP_PROMPT_TEMPLATE)[0]} || context || {_filled_sql(MAP_PROMPT_TEMPLATE)[1]} AS prompt FROM ctx
+"""
+
+
 def reduce_context(spark: SparkSession, folder: str) -> DataFrame:
     """Map summaries of each report run joined in chunk order."""
     return CX.reduce_contexts(CX.latest_map_rows(Tables(spark, folder).outputs()))
@@ -134,6 +157,17 @@ def reduce_prompt(spark: SparkSession, folder: str, template: str = REDUCE_PROMP
     return ctx.select("report_run_id", CX.fill_template(template, F.col("context")).alias("prompt"))
 
 
+REDUCE_PROMPT_SQL = f"""
+WITH {LATEST_MAP_SQL}, ctx AS (
+  SELECT report_run_id,
+         string_agg(coalesce(text, ''), chr(10) || chr(10) || '========' || chr(10) || chr(10) ORDER BY chunk_id) AS context
+  FROM maps GROUP BY report_run_id
+)
+SELECT report_run_id, {_filled_sql(REDUCE_PROMPT_TEMPLATE)[0]} || context || {_filled_sql(REDUCE_PROMPT_TEMPLATE)[1]} AS prompt
+FROM ctx
+"""
+
+
 def latest_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """The final answer of each model call, retries dropped."""
     calls = CX.latest_calls(Tables(spark, folder).outputs())
@@ -282,17 +316,55 @@ def sentence_split(spark: SparkSession, folder: str) -> DataFrame:
     return TR.split_sentences(TR.bodies(Tables(spark, folder).outputs()))
 
 
+# Stripped lines of every non-null reduce body, numbered from 0, in SQL.
+BODY_LINES_SQL = f"""
+bodies AS (
+  SELECT output_id, {BODY_SQL} AS body FROM llm_outputs WHERE stage = 'reduce'
+), lines AS (
+  SELECT output_id, CAST(i - 1 AS INTEGER) AS line_no, regexp_replace(line, '^{WS_RE}+|{WS_RE}+$', '', 'g') AS line
+  FROM bodies, unnest(string_split(body, chr(10))) WITH ORDINALITY AS t(line, i)
+  WHERE body IS NOT NULL
+)"""
+
+SENTENCE_SPLIT_SQL = f"""
+WITH {BODY_LINES_SQL}
+SELECT output_id, line_no, CAST(j - 1 AS INTEGER) AS sent_no, sentence
+FROM lines, unnest(string_split(regexp_replace(line, '([.!?]){WS_RE}+', '\\1' || chr(1), 'g'), chr(1)))
+     WITH ORDINALITY AS s(sentence, j)
+"""
+
+
 def reassemble_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each post body rebuilt from its sentences, layout kept."""
     return TR.reassemble(TR.split_sentences(TR.bodies(Tables(spark, folder).outputs())))
 
 
+REASSEMBLE_TEXT_SQL = f"""
+WITH {BODY_LINES_SQL}
+SELECT output_id, string_agg(regexp_replace(line, '([.!?]){WS_RE}+', '\\1 ', 'g'), chr(10) ORDER BY line_no) AS text
+FROM lines GROUP BY output_id
+"""
+
+
 def translate_text(spark: SparkSession, folder: str) -> DataFrame:
     """Default word-by-word glossary translation of each post body."""
     t = Tables(spark, folder)
     return TR.translate_glossary(TR.bodies(t.outputs()), t.glossary())
 
 
+TRANSLATE_TEXT_SQL = f"""
+WITH {BODY_LINES_SQL}, terms AS (
+  SELECT DISTINCT term, translation FROM glossary_terms WHERE lang = 'tr'
+), toks AS (
+  SELECT output_id, line_no, j, tok FROM lines, unnest(string_split(line, ' ')) WITH ORDINALITY AS s(tok, j)
+), per_line AS (
+  SELECT output_id, line_no, string_agg(coalesce(terms.translation, toks.tok), ' ' ORDER BY j) AS line
+  FROM toks LEFT JOIN terms ON terms.term = toks.tok GROUP BY output_id, line_no
+)
+SELECT output_id, 'tr' AS lang, string_agg(line, chr(10) ORDER BY line_no) AS text FROM per_line GROUP BY output_id
+"""
+
+
 def translation_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Which posts may be published in translation."""
     return TR.translation_status(Tables(spark, folder).outputs())
