@@ -123,6 +123,23 @@ def chunk_text(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -
     return CH.word_windows(meta, "text", keep=["arxiv_id"])
 
 
+# Words of a text: maximal runs of non-white-space, in SQL.
+def _words_sql(text: str) -> str:
+    return f"list_filter(regexp_split_to_array({text}, '{WS_SQL}+'), lambda w: w <> '')"
+
+
+CHUNK_TEXT_SQL = f"""
+WITH {BATCH_SQL}, w AS (
+  SELECT arxiv_id, {_words_sql("replace(summary, chr(10), ' ')")} AS words FROM papers
+), starts AS (
+  SELECT arxiv_id, words, unnest(range(0, len(words), 170)) AS s FROM w WHERE len(words) > 0
+)
+SELECT arxiv_id, CAST(s // 170 AS INTEGER) AS chunk_no, array_to_string(words[s + 1 : s + 200], ' ') AS text,
+       CAST(len(words[s + 1 : s + 200]) AS INTEGER) AS n_words
+FROM starts WHERE s = 0 OR s + 30 < len(words)
+"""
+
+
 def embed_hash(spark: SparkSession, folder: str) -> DataFrame:
     """Default hashed embedding of every index node text."""
     nodes = Tables(spark, folder).index().select("node_id", "text")
@@ -182,6 +199,14 @@ def ledger_append(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN
     return Ledger(spark, paths.ledger_paths, paths.ledger_out).read()
 
 
+LEDGER_APPEND_SQL = f"""
+WITH {BATCH_SQL}
+SELECT entry_id, processed_at FROM processed_ledger
+UNION ALL
+SELECT arxiv_id, '2024-05-15T12:00:00' FROM papers WHERE regexp_matches(summary, '[A-Za-z]')
+"""
+
+
 def ingest_index_daily(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """The whole ingest job; returns the ledger rows it added."""
     t = Tables(spark, folder)
@@ -238,6 +263,18 @@ def index_summary(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN
     )
 
 
+INDEX_SUMMARY_SQL = f"""
+WITH {BATCH_SQL}, w AS (
+  SELECT regexp_matches(summary, '[A-Za-z]') AS ok, len({_words_sql("summary")}) AS n FROM papers
+)
+SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE ok)::BIGINT AS indexed,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS failed,
+       coalesce(sum(CASE WHEN ok AND n > 0 THEN 1 + greatest(0, CAST(floor((n - 31) / 170) AS BIGINT)) END), 0)::BIGINT
+         AS nodes
+FROM w
+"""
+
+
 def index_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """(paper, chunk) pairs stored in the index more than once."""
     return MO.index_duplicates(Tables(spark, folder).index())
