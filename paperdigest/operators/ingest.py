@@ -23,13 +23,16 @@ def batch(feed: DataFrame, run: RunParams) -> DataFrame:
     return rows.withColumn("arxiv_id", X.short_id())
 
 
-def latest_per_id(rows: DataFrame) -> DataFrame:
+def latest_per_id(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per arxiv_id: latest fetched_at, then highest fetch_run_id.
 
-    A max over a struct is a hash aggregate with map-side partial results, so
-    a hot id costs one partial row per partition instead of a skewed sort.
+    A max over a struct is an aggregate with map-side partial results (Spark
+    plans it as a sort aggregate, the struct buffer not being fixed-width), so
+    a hot id costs one partial row per partition, not one row per copy, in the
+    shuffle. ``columns`` limits the carried row to what the caller needs, so
+    the scan reads only those columns (default: every column).
     """
-    cols = [c for c in rows.columns if c != "arxiv_id"]
+    cols = [c for c in (columns if columns is not None else rows.columns) if c != "arxiv_id"]
     best = F.max(F.struct(F.col("fetched_at"), F.col("fetch_run_id"), F.struct(*cols).alias("row")))
     return rows.groupBy("arxiv_id").agg(best.alias("_best")).select("arxiv_id", "_best.row.*")
 
@@ -40,13 +43,13 @@ def new_rows(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return batch_rows.join(ids, "arxiv_id", "left_anti")
 
 
-def new_papers(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:
+def new_papers(batch_rows: DataFrame, ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per new id, the latest fetched record.
 
     The latest record per id is picked first (a hash aggregate with partial
     results), so a repeated id is one row before the ledger join shuffles it.
     """
-    return new_rows(latest_per_id(batch_rows), ledger)
+    return new_rows(latest_per_id(batch_rows, columns), ledger)
 
 
 def already_processed(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def stage_status(spark: SparkSession, folder: str, run: RunParams = DAILY_RUN, p
     t = Tables(spark, folder)
     day = run.report_day
     post_date = post_date or run.run_ts.date()
-    ingest = IN.new_papers(IN.batch(t.feed(), run), t.ledger()).agg(F.count(F.lit(1)).alias("ingest"))
+    ingest = IN.new_papers(IN.batch(t.feed(), run), t.ledger(), []).agg(F.count(F.lit(1)).alias("ingest"))
     retrieve = t.index().filter(F.col("published_day") == F.lit(day.isoformat()).cast("date")).agg(
         F.count(F.lit(1)).alias("retrieve")
     )

@@ -33,7 +33,7 @@ def _batch(t: Tables, run: RunParams) -> DataFrame:
 def new_papers(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Papers of the window that the processed ledger has not seen, latest record each."""
     t = Tables(spark, folder)
-    papers = IN.new_papers(_batch(t, run), t.ledger())
+    papers = IN.new_papers(_batch(t, run), t.ledger(), ["title", "published", "fetch_run_id"])
     return papers.select("arxiv_id", "title", "published", "fetch_run_id")
 
 
@@ -240,7 +240,7 @@ def ingest_rerun(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN)
 def index_retry_set(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """New papers without embeddable text; they stay out of the ledger."""
     t = Tables(spark, folder)
-    return IN.retry_set(IN.new_papers(_batch(t, run), t.ledger()))
+    return IN.retry_set(IN.new_papers(_batch(t, run), t.ledger(), ["summary"]))
 
 
 INDEX_RETRY_SET_SQL = f"""
@@ -252,7 +252,7 @@ SELECT arxiv_id, 'no_text' AS reason FROM papers WHERE NOT regexp_matches(summar
 def index_summary(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Counts of one index run: papers offered, indexed, failed, nodes written."""
     t = Tables(spark, folder)
-    papers = IN.new_papers(_batch(t, run), t.ledger())
+    papers = IN.new_papers(_batch(t, run), t.ledger(), ["summary"])
     ok = X.has_ascii_letter("summary")
     tagged = papers.select(ok.alias("_ok"), F.size(X.words("summary")).alias("_n"))
     return tagged.agg(
