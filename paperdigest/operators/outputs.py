@@ -70,8 +70,19 @@ def citation_check(outputs: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def repeated_count(ids: F.Column) -> F.Column:
-    """Number of distinct ids that occur more than once in the array."""
-    return F.size(F.filter(F.array_distinct(ids), lambda x: F.size(F.filter(ids, lambda y: y == x)) > 1))
+    """Number of distinct ids that occur more than once in the array.
+
+    The array is sorted once; an id is repeated where an element equals its
+    predecessor, and counted at the first such place (its predecessor starts
+    the run), so the work is a sort, not a comparison of every pair.
+    """
+    s = F.array_sort(ids)
+    starts = F.filter(
+        F.sequence(F.lit(1), F.greatest(F.size(s) - 1, F.lit(1))),
+        lambda i: (F.element_at(s, i + 1) == F.element_at(s, i))
+        & ((i == 1) | (F.element_at(s, i) != F.element_at(s, F.greatest(i - 1, F.lit(1))))),
+    )
+    return F.when(F.size(s) > 1, F.size(starts)).otherwise(F.lit(0))
 
 
 def rule_check(outputs: DataFrame, map_rows: DataFrame) -> DataFrame:

@@ -260,6 +260,29 @@ def post_rule_check(spark: SparkSession, folder: str) -> DataFrame:
     return OU.rule_check(outputs, CX.latest_map_rows(outputs))
 
 
+POST_RULE_CHECK_SQL = f"""
+WITH {LATEST_MAP_SQL}, posts AS (
+  SELECT output_id, report_run_id,
+         coalesce(regexp_matches(text, '(?s)<<<POST_START>>>.*<<<POST_END>>>'), false) AS has_markers,
+         regexp_extract_all(text, '{CITE_RE}', 1) AS ids
+  FROM llm_outputs WHERE stage = 'reduce'
+), post_ids AS (
+  SELECT DISTINCT output_id, report_run_id, unnest(ids) AS id FROM posts
+), map_ids AS (
+  SELECT DISTINCT report_run_id, chunk_id, unnest(regexp_extract_all(text, '{CITE_RE}', 1)) AS id FROM maps
+), used AS (
+  SELECT output_id, count(DISTINCT chunk_id) AS n FROM post_ids JOIN map_ids USING (report_run_id, id) GROUP BY 1
+), rep AS (
+  SELECT output_id, count(*) AS n FROM (
+    SELECT output_id, id FROM (SELECT output_id, unnest(ids) AS id FROM posts) GROUP BY output_id, id HAVING count(*) > 1
+  ) GROUP BY output_id
+)
+SELECT p.output_id, p.report_run_id, p.has_markers, CAST(coalesce(rep.n, 0) AS INTEGER) AS repeated_ids,
+       CAST(coalesce(used.n, 0) AS INTEGER) AS reports_used, p.has_markers AND coalesce(used.n, 0) >= 3 AS ok
+FROM posts p LEFT JOIN used USING (output_id) LEFT JOIN rep USING (output_id)
+"""
+
+
 def map_representatives(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day: dt.date = REPORT_DAY) -> DataFrame:
     """Default map step: the three papers nearest each chunk's centroid, as cited lines."""
     return SU.representatives(_ranked_chunks(Tables(spark, folder), query_id, day))
@@ -282,6 +305,24 @@ def reduce_post(spark: SparkSession, folder: str) -> DataFrame:
     return SU.reduce_posts(CX.latest_map_rows(Tables(spark, folder).outputs()))
 
 
+REDUCE_POST_SQL = f"""
+WITH {LATEST_MAP_SQL}, cites AS (
+  SELECT m.report_run_id, m.chunk_id, t.id, t.pos
+  FROM maps m, unnest(regexp_extract_all(m.text, '{CITE_RE}', 1)) WITH ORDINALITY AS t(id, pos)
+), firsts AS (
+  SELECT * FROM cites
+  QUALIFY row_number() OVER (PARTITION BY report_run_id, id ORDER BY chunk_id NULLS FIRST, pos) = 1
+), per_run AS (
+  SELECT report_run_id, string_agg('[arXiv:' || id || ']', chr(10) ORDER BY chunk_id NULLS FIRST, pos) AS ids,
+         count(*) AS n_ids, count(DISTINCT chunk_id) AS n_reports
+  FROM firsts GROUP BY report_run_id
+)
+SELECT r.report_run_id, '<<<POST_START>>>' || chr(10) || coalesce(ids, '') || chr(10) || '<<<POST_END>>>' AS post,
+       CAST(coalesce(n_ids, 0) AS INTEGER) AS n_ids, CAST(coalesce(n_reports, 0) AS INTEGER) AS n_reports
+FROM (SELECT DISTINCT report_run_id FROM maps) r LEFT JOIN per_run USING (report_run_id)
+"""
+
+
 def reduce_summary(spark: SparkSession, folder: str, model_factory=None) -> DataFrame:
     """Final post per report run: by a caller's model over the reduce prompt, else the default reduce."""
     maps = CX.latest_map_rows(Tables(spark, folder).outputs())

@@ -292,3 +292,12 @@ def test_missing_ledger_table_counts_as_empty(spark, scratch):
     t = Tables(spark, scratch)
     assert t.ledger().count() == 0
     assert [r["arxiv_id"] for r in IN.new_papers(IN.batch(t.feed(), RUN), t.ledger()).collect()] == ["7v1"]
+
+
+def test_repeated_count_counts_each_repeated_id_once(spark):
+    from paperdigest.operators.outputs import repeated_count
+
+    rows = [([],), (["a"],), (["a", "a"],), (["b", "a", "a", "c", "b", "a"],), (["x", "y", "z"],)]
+    df = spark.createDataFrame(rows, "ids array<string>")
+    got = [r[0] for r in df.select(repeated_count(F.col("ids"))).collect()]
+    assert got == [0, 0, 1, 2, 0]
