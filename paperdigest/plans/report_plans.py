@@ -288,6 +288,24 @@ def map_representatives(spark: SparkSession, folder: str, query_id: int = QUERY_
     return SU.representatives(_ranked_chunks(Tables(spark, folder), query_id, day))
 
 
+MAP_REPRESENTATIVES_SQL = f"""
+WITH {TOP100_SQL}, elems AS (
+  SELECT c.chunk_id, e.i, avg(e.x::DOUBLE) AS m
+  FROM chunked c, unnest(c.vector) WITH ORDINALITY AS e(x, i) GROUP BY c.chunk_id, e.i
+), centroids AS (
+  SELECT chunk_id, list(m ORDER BY i) AS centroid FROM elems GROUP BY chunk_id
+), scored AS (
+  SELECT c.chunk_id, c.node_id, c.arxiv_id, c.metadata,
+         round(list_sum(list_transform(list_zip(c.vector, g.centroid),
+               lambda z: (z[1]::DOUBLE - z[2]) * (z[1]::DOUBLE - z[2]))), 6) AS d
+  FROM chunked c JOIN centroids g USING (chunk_id)
+)
+SELECT chunk_id, CAST(row_number() OVER (PARTITION BY chunk_id ORDER BY d, node_id) AS INTEGER) AS pos, node_id, arxiv_id,
+       regexp_replace(metadata.title, '^{WS_RE}+|{WS_RE}+$', '', 'g') || ' [arXiv:' || arxiv_id || ']' AS line
+FROM scored QUALIFY pos <= 3
+"""
+
+
 def map_summaries(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day: dt.date = REPORT_DAY,
                   model_factory=None) -> DataFrame:
     """Map summary per chunk: by a caller's model over the map prompts, else the default extractive text."""
