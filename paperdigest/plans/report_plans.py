@@ -18,6 +18,7 @@ from ..operators import render as RD
 from ..operators import retrieval as R
 from ..operators import summarize as SU
 from ..operators import translation as TR
+from ..params import DISCLAIMERS, FILE_PREFIXES, FOOTER_LABELS
 from ..params import CHUNK_SIZE, CONTEXT_BUDGET_CHARS, MAP_PROMPT_TEMPLATE, MAP_REDUCE_K, REDUCE_PROMPT_TEMPLATE, REPORT_K_DAY
 from ..session import new_run_dir
 from ..sources import posts as PS
@@ -455,6 +456,42 @@ def post_render(spark: SparkSession, folder: str) -> DataFrame:
     return RD.render_posts(t.outputs(), t.glossary())
 
 
+def _per_lang_sql(values: dict[str, str]) -> str:
+    """A CASE over the lang column choosing each language's text."""
+    whens = " ".join(f"WHEN '{lang}' THEN {sql_text(v)}" for lang, v in values.items())
+    return f"CASE lang {whens} END"
+
+
+POST_RENDER_SQL = f"""
+WITH posts AS (
+  SELECT run_date, output_id, body FROM (
+    SELECT run_date, output_id, {BODY_SQL} AS body FROM llm_outputs WHERE stage = 'reduce'
+    QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY created_at DESC, output_id DESC) = 1
+  ) WHERE body IS NOT NULL AND body <> ''
+), lines AS (
+  SELECT output_id, i AS line_no, regexp_replace(line, '^{WS_RE}+|{WS_RE}+$', '', 'g') AS line
+  FROM posts, unnest(string_split(body, chr(10))) WITH ORDINALITY AS t(line, i)
+), terms AS (
+  SELECT DISTINCT term, translation FROM glossary_terms WHERE lang = 'tr'
+), toks AS (
+  SELECT output_id, line_no, j, tok FROM lines, unnest(string_split(line, ' ')) WITH ORDINALITY AS s(tok, j)
+), per_line AS (
+  SELECT output_id, line_no, string_agg(coalesce(terms.translation, toks.tok), ' ' ORDER BY j) AS line
+  FROM toks LEFT JOIN terms ON terms.term = toks.tok GROUP BY output_id, line_no
+), translated AS (
+  SELECT output_id, string_agg(line, chr(10) ORDER BY line_no) AS text FROM per_line GROUP BY output_id
+), files AS (
+  SELECT run_date, 'en' AS lang, body AS content FROM posts
+  UNION ALL
+  SELECT p.run_date, 'tr', t.text FROM posts p JOIN translated t USING (output_id)
+)
+SELECT run_date, lang, {_per_lang_sql(FILE_PREFIXES)} || '_post_' || strftime(run_date, '%Y-%m-%d') || '.md' AS file_name,
+       {_per_lang_sql(DISCLAIMERS)} || content || chr(10) || chr(10) || '---' || chr(10) || chr(10)
+         || '*' || {_per_lang_sql(FOOTER_LABELS)} || ': ' || strftime(run_date, '%Y-%m-%d') || '*' AS file_text
+FROM files
+"""
+
+
 def post_sink(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Write the rendered posts as files (one per date and language) and read them back."""
     t = Tables(spark, folder)
@@ -464,6 +501,11 @@ def post_sink(spark: SparkSession, folder: str, out_root: str | None = None) ->
     return PS.read_posts(spark, root)
 
 
+POST_SINK_SQL = f"""
+SELECT run_date, lang, file_name, file_text AS content FROM ({POST_RENDER_SQL})
+"""
+
+
 def weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily posts of each week combined in day order."""
     return RD.weekly_documents(Tables(spark, folder).outputs())
