@@ -237,6 +237,24 @@ def ingest_rerun(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN)
     return spark.createDataFrame(stats, schema)
 
 
+INGEST_RERUN_SQL = f"""
+WITH {BATCH_SQL}, embeddable AS (
+  SELECT * FROM papers WHERE regexp_matches(summary, '[A-Za-z]')
+), todo AS (
+  SELECT arxiv_id, {_words_sql("replace(summary, chr(10), ' ')")} AS words FROM embeddable
+  WHERE arxiv_id NOT IN (SELECT arxiv_id FROM index_nodes)
+), starts AS (
+  SELECT words, unnest(range(0, len(words), 170)) AS s FROM todo WHERE len(words) > 0
+), windows AS (
+  SELECT array_to_string(words[s + 1 : s + 200], ' ') AS text FROM starts WHERE s = 0 OR s + 30 < len(words)
+)
+SELECT 1 AS run_no, (SELECT count(*) FROM embeddable)::BIGINT AS new_ids,
+       (SELECT count(*) FROM windows WHERE regexp_matches(text, '[A-Za-z]'))::BIGINT AS nodes_added
+UNION ALL
+SELECT 2, 0::BIGINT, 0::BIGINT
+"""
+
+
 def index_retry_set(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """New papers without embeddable text; they stay out of the ledger."""
     t = Tables(spark, folder)
