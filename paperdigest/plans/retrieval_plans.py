@@ -139,6 +139,25 @@ WHERE starts_with(metadata.published_date, '2024-05-14')
 """
 
 
+REPORT_MONTH = "2024-05"
+
+
+def prefix_filter(spark: SparkSession, folder: str, prefix: str = REPORT_MONTH) -> DataFrame:
+    """Index nodes whose stored publication date text starts with ``prefix`` (a year, a month or a day).
+
+    The stored text is broken after the date (minutes lost), but any prefix of
+    its first 10 characters is valid; the predicate is a string prefix test
+    that Parquet can use for pushdown.
+    """
+    return R.day_prefix_filter(Tables(spark, folder).index(), prefix)
+
+
+PREFIX_FILTER_SQL = """
+SELECT node_id, arxiv_id, published_day FROM index_nodes
+WHERE starts_with(metadata.published_date, '2024-05')
+"""
+
+
 def map_reduce_top(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day: dt.date = REPORT_DAY) -> DataFrame:
     """Top 100 nodes of the report day with text and metadata, the input of the map phase."""
     t = Tables(spark, folder)
