@@ -223,13 +223,22 @@ FROM papers WHERE regexp_matches(summary, '[A-Za-z]')
 
 
 def ingest_rerun(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
-    """Run the ingest twice on the same tables; the second run adds nothing."""
+    """Run the ingest, restart it, then run it again; nothing is added twice.
+
+    Run 1 is executed the hard way: it stops after its index write and before
+    its ledger write, and is restarted; the restart must add no nodes and only
+    the missing ledger rows, so run 1's counts are those of an uninterrupted
+    run. Run 2 on the same outputs must add nothing.
+    """
     t = Tables(spark, folder)
     paths = _paths(spark, t, "ingest-rerun")
-    stats = []
-    for run_no in (1, 2):
-        res = run_ingest(spark, paths, run)
-        stats.append((run_no, res.ids_added, res.nodes_added))
+    stopped = run_ingest(spark, paths, run, stop_before_ledger=True)
+    resumed = run_ingest(spark, paths, run)
+    again = run_ingest(spark, paths, run)
+    stats = [
+        (1, stopped.ids_added + resumed.ids_added, stopped.nodes_added + resumed.nodes_added),
+        (2, again.ids_added, again.nodes_added),
+    ]
     schema = T.StructType(
         [T.StructField("run_no", T.IntegerType()), T.StructField("new_ids", T.LongType()),
          T.StructField("nodes_added", T.LongType())]
