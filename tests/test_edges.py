@@ -301,3 +301,17 @@ def test_repeated_count_counts_each_repeated_id_once(spark):
     df = spark.createDataFrame(rows, "ids array<string>")
     got = [r[0] for r in df.select(repeated_count(F.col("ids"))).collect()]
     assert got == [0, 0, 1, 2, 0]
+
+
+def test_glossary_translation_by_join_matches_the_map_path(spark, monkeypatch):
+    glossary = spark.createDataFrame(
+        [("the", "tr", "bu"), ("the", "tr", "bu"), ("and", "tr", "ve"), ("the", "fr", "le")], S.GLOSSARY_SCHEMA
+    )
+    texts = spark.createDataFrame(
+        [(1, "the cat and The dog  the,\n  and  "), (2, ""), (3, "\n\nthe\n")], "output_id long, body string"
+    )
+    by_map = sorted(tuple(r) for r in TR.translate_glossary(texts, glossary).collect())
+    # A glossary past the broadcast bound is translated by exploding tokens and joining.
+    monkeypatch.setattr(TR, "broadcast_if_few", lambda df: (df, False))
+    by_join = sorted(tuple(r) for r in TR.translate_glossary(texts, glossary).collect())
+    assert by_join == by_map

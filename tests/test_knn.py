@@ -76,3 +76,16 @@ def test_keep_nearest_margin_and_nan():
     kept = set(knn.keep_nearest(qpos, dist, np.array([1, 3])).tolist())
     # query 0 (k=1): 0.1 and the value within the margin; query 1 (k=3): both rows, NaN included
     assert kept == {1, 2, 4, 5}
+
+
+def test_nearest_in_query_blocks_matches_one_scan(spark, monkeypatch):
+    rng = random.Random(5)
+    nodes = [(i, [rng.choice([0.0, 0.25, 0.5, 1.0]) for _ in range(4)], rng.choice([1, 2])) for i in range(120)]
+    queries = [(q, 1 + q % 6, [rng.random() for _ in range(4)], None if q % 3 else [1 + q % 2]) for q in range(9)]
+    n, q = _frames(spark, nodes, queries)
+    one = sorted(tuple(r) for r in knn.nearest(n, q, node_key="key", query_keys="keys", dim=4).collect())
+    # Past the per-scan bound the queries are taken in blocks, each block's candidates written first.
+    monkeypatch.setattr(knn, "MAX_QUERIES_PER_SCAN", 2)
+    blocks = sorted(tuple(r) for r in knn.nearest(n, q, node_key="key", query_keys="keys", dim=4).collect())
+    assert blocks == one
+    assert one == _brute(nodes, queries)
