@@ -43,13 +43,18 @@ def assign_lists(nodes: DataFrame, model) -> DataFrame:
 
 
 def ann_topk(index: DataFrame, queries: DataFrame, n_lists: int | None = None, n_probe: int | None = None,
-             seed: int = 7) -> DataFrame:
-    """(query_id, rank, node_id, distance): approximate top-k for every stored query."""
+             seed: int = 7, model=None) -> DataFrame:
+    """(query_id, rank, node_id, distance): approximate top-k for every stored query.
+
+    ``model`` is a fitted quantizer (:func:`train_quantizer`, saved and loaded
+    with Spark ML's writer); without one, a quantizer is trained on the index.
+    """
     nodes = candidate_nodes(index).select("node_id", "published_day", "vector")
-    n_nodes = nodes.count()
-    n_lists = n_lists or default_lists(n_nodes)
+    if model is None:
+        n_lists = n_lists or default_lists(nodes.count())
+        model = train_quantizer(nodes, n_lists, seed)
+    n_lists = len(model.clusterCenters())
     n_probe = n_probe or max(1, int(math.ceil(n_lists / 4)))
-    model = train_quantizer(nodes, n_lists, seed)
     listed = assign_lists(nodes, model)
     # The fitted centres live on the driver already (at most MAX_LISTS x 64 values).
     centroids = index.sparkSession.createDataFrame(
