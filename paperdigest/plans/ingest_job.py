@@ -10,7 +10,10 @@ Order of writes follows the rule "index first, ledger second":
    skipping papers that already have nodes (a run stopped before its ledger
    write leaves such papers behind);
 4. only then are the ledger rows appended, for every new paper with
-   embeddable text; papers without it stay out and come back next run.
+   embeddable text; papers without it stay out and come back next run;
+5. the run's counts (ingest: inspected, rejected, known, new; index: papers
+   offered, indexed, failed, nodes written; ledger rows) are appended to the
+   stats table.
 
 Running the job again on its own outputs adds nothing.
 """
@@ -120,7 +123,10 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, run: RunParams,
         first_id = (index.agg(F.max("node_id")).first()[0] or 0) + 1
         index_store.append(assign_node_ids(nodes, first_id))
 
-    counts = {"papers": papers.count(), "nodes": n_nodes}
+    # Ingest counts (records inspected, rejected, already known, new) and index counts.
+    summary = IN.ingest_summary(feed, ledger, run).first().asDict()
+    offered, indexed = papers.count(), embeddable.count()
+    counts = {**summary, "papers": offered, "indexed": indexed, "failed": offered - indexed, "nodes": n_nodes}
     if stop_before_ledger:
         return IngestResult(spark.createDataFrame([], S.LEDGER_SCHEMA), n_nodes, 0, counts)
 

@@ -315,3 +315,19 @@ def test_glossary_translation_by_join_matches_the_map_path(spark, monkeypatch):
     monkeypatch.setattr(TR, "broadcast_if_few", lambda df: (df, False))
     by_join = sorted(tuple(r) for r in TR.translate_glossary(texts, glossary).collect())
     assert by_join == by_map
+
+
+def test_ingest_writes_ingest_and_index_counts(spark, scratch):
+    rows = [feed_row(f"http://x/abs/{i}v1", summary=" ".join(["alpha beta"] * (100 * i))) for i in range(1, 4)]
+    rows.append(feed_row("http://x/abs/1v1", summary="alpha"))  # a second record of a paper
+    rows.append(feed_row("http://x/abs/8v1", summary="123 456 !!"))  # nothing to embed
+    rows.append(feed_row(None))  # unusable
+    write_feed(spark, scratch, rows)
+    paths = _paths(scratch, f"{scratch}/out")
+    result = run_ingest(spark, paths, RUN)
+    stats = spark.read.json(paths.stats).collect()
+    assert len(stats) == 1
+    s = stats[0].asDict()
+    assert (s["inspected"], s["rejected"], s["known"], s["new"]) == (6, 1, 0, 4)
+    assert (s["papers"], s["indexed"], s["failed"]) == (4, 3, 1)
+    assert s["nodes"] == result.nodes_added and s["ledger_rows"] == result.ids_added == 3
