@@ -35,21 +35,43 @@ def late_arrivals(feed: DataFrame, runs: DataFrame) -> DataFrame:
     return late.select("entry_id_full", "fetch_run_id", "published", "window_start", secs.alias("late_seconds"))
 
 
+# JSON form of a row for its digest: every null written, timestamps to the microsecond.
+ROW_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+
+
+def row_digest(cols: list[str]) -> F.Column:
+    """SHA-256 of the row's JSON form: equal for equal rows, different otherwise (but for a 2^-128 chance).
+
+    For the feed's column types (text, timestamps, integers, lists, structs)
+    the JSON form is one-to-one, so grouping by the digest is grouping by the
+    whole row while shuffling 64 characters instead of the row.
+    """
+    return F.sha2(F.to_json(F.struct(*cols), ROW_JSON_OPTIONS), 256)
+
+
 def fetch_run_summary(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per fetch run: rows, wanted rows, unusable rows, distinct papers and repeated rows.
 
-    Identical rows are first counted by a group-by over all columns (which
-    spreads a hot run over many keys); the per-run totals then aggregate
-    those counts, so the feed is shuffled once.
+    Each row is reduced next to the scan to its run, a digest of the whole row
+    and the few facts the summary needs; identical rows are then counted per
+    digest (map-side partial counts collapse copies before the shuffle, and a
+    hot run spreads over many digests), and the per-run totals aggregate those
+    counts. The long text columns never enter a shuffle.
     """
-    cols = feed.columns
-    copies = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = feed.select(
+        "fetch_run_id",
+        row_digest(feed.columns).alias("_row"),
+        X.is_wanted().alias("_wanted"),
+        (~FD.usable_condition()).alias("_unusable"),
+        X.short_id().alias("_id"),
+    )
+    copies = keyed.groupBy("fetch_run_id", "_row", "_wanted", "_unusable", "_id").agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     per_run = copies.groupBy("fetch_run_id").agg(
         F.sum(n).alias("rows"),
-        F.sum(F.when(X.is_wanted(), n).otherwise(0)).alias("wanted"),
-        F.sum(F.when(~FD.usable_condition(), n).otherwise(0)).alias("unusable"),
-        F.count_distinct(X.short_id()).alias("papers"),
+        F.sum(F.when(F.col("_wanted"), n).otherwise(0)).alias("wanted"),
+        F.sum(F.when(F.col("_unusable"), n).otherwise(0)).alias("unusable"),
+        F.count_distinct("_id").alias("papers"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeats"),
     )
     out = runs.select("run_id").join(per_run.withColumnRenamed("fetch_run_id", "run_id"), "run_id", "left")
