@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from ..params import EMBED_DIM
 from ..session import new_run_dir
+from .feed import global_positions
 
 # Slack above the k-th distance that keeps every node that may tie after rounding to 6 decimals.
 TIE_MARGIN = 2e-6
@@ -223,7 +224,9 @@ def _blockwise(nodes: DataFrame, q: DataFrame, n_queries: int, node_key, payload
     spark = nodes.sparkSession
     root = new_run_dir(spark, "nearest")
     n_blocks = -(-n_queries // MAX_QUERIES_PER_SCAN)
-    blocks = q.withColumn("_block", F.ntile(n_blocks).over(Window.orderBy("query_id")))
+    # Positions in query_id order from per-partition counts: no single-task window over all queries.
+    numbered = global_positions(q.orderBy("query_id"), "_pos")
+    blocks = numbered.withColumn("_block", F.floor((F.col("_pos") - 1) / MAX_QUERIES_PER_SCAN) + 1).drop("_pos")
     for b in range(1, n_blocks + 1):
         rows = blocks.filter(F.col("_block") == b).drop("_block").collect()
         _one_scan(nodes, rows, node_key, payload, dim).write.mode("append").parquet(root)
