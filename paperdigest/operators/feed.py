@@ -43,9 +43,14 @@ def wanted(feed: DataFrame) -> DataFrame:
     return feed.filter(X.is_wanted())
 
 
+def window_condition(run: RunParams) -> F.Column:
+    """Published within ``[run_ts - days_ago, run_ts]``; null for a null published time."""
+    return F.col("published").between(ts_literal(run.window_start), ts_literal(run.window_end))
+
+
 def in_window(feed: DataFrame, run: RunParams) -> DataFrame:
     """Rows published within ``[run_ts - days_ago, run_ts]``; null published is outside."""
-    return feed.filter(F.col("published").between(ts_literal(run.window_start), ts_literal(run.window_end)))
+    return feed.filter(window_condition(run))
 
 
 def usable(feed: DataFrame) -> DataFrame:

@@ -69,10 +69,7 @@ def ingest_summary(feed: DataFrame, ledger: DataFrame, run: RunParams) -> DataFr
     sums give all four numbers.
     """
     inspected = FD.in_window(FD.wanted(feed), run).select(
-        X.short_id().alias("arxiv_id"),
-        (
-            F.col("entry_id_full").isNull() | F.col("summary").isNull() | F.col("authors").isNull()
-        ).alias("_rejected"),
+        X.short_id().alias("arxiv_id"), rejected_condition().alias("_rejected")
     )
     per_id = inspected.groupBy("arxiv_id", "_rejected").agg(F.count(F.lit(1)).alias("_n"))
     ids = ledger.select(F.col("entry_id").alias("arxiv_id")).distinct().withColumn("_known", F.lit(True))
@@ -86,6 +83,20 @@ def ingest_summary(feed: DataFrame, ledger: DataFrame, run: RunParams) -> DataFr
     )
 
 
+def rejected_condition() -> F.Column:
+    """A window row that cannot become a paper: id, summary or authors missing."""
+    return F.col("entry_id_full").isNull() | F.col("summary").isNull() | F.col("authors").isNull()
+
+
+def inspected_counts(run: RunParams) -> list[F.Column]:
+    """Row metrics of a feed scan: wanted rows of the run's window, and those rejected."""
+    seen = FD.window_condition(run) & X.is_wanted()
+    return [
+        F.count_if(seen).cast("long").alias("inspected"),
+        F.count_if(seen & rejected_condition()).cast("long").alias("rejected"),
+    ]
+
+
 def metadata(papers: DataFrame) -> DataFrame:
     """Flat text metadata of each paper (lists joined by ', ', nulls skipped) and its text."""
     return papers.select(

@@ -23,9 +23,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import text as X
 from ..operators import chunking as CH
 from ..operators import embedding as EM
 from ..operators import feed as FD
@@ -108,12 +109,20 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, run: RunParams,
     index_store = VectorIndex(spark, paths.index_paths, paths.index_out)
 
     feed = read_feed(spark, paths.feed)
-    good, rejected = FD.split_rejects(feed)
+    # Run counts are observed while actions the job runs anyway pass over the rows:
+    # the quarantine write scans the whole feed, the paper checkpoint every window id.
+    feed_seen = Observation("ingest_feed")
+    _, rejected = FD.split_rejects(feed.observe(feed_seen, *IN.inspected_counts(run)))
     rejected.write.mode("append").parquet(paths.quarantine)
+    good, _ = FD.split_rejects(feed)
 
     ledger = ledger_store.read()
     index = index_store.read()
-    papers = materialise(IN.new_papers(IN.batch(good, run), ledger))
+    ids_seen = Observation("ingest_ids")
+    latest = IN.latest_per_id(IN.batch(good, run)).observe(
+        ids_seen, F.count_if(F.col("arxiv_id").isNotNull()).cast("long").alias("window_ids")
+    )
+    papers = materialise(IN.new_rows(latest, ledger))
     embeddable = IN.indexable(papers)
 
     to_index = embeddable.join(IN.indexed_ids(index, embeddable), "arxiv_id", "left_anti")
@@ -124,9 +133,18 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, run: RunParams,
         index_store.append(assign_node_ids(nodes, first_id))
 
     # Ingest counts (records inspected, rejected, already known, new) and index counts.
-    summary = IN.ingest_summary(feed, ledger, run).first().asDict()
-    offered, indexed = papers.count(), embeddable.count()
-    counts = {**summary, "papers": offered, "indexed": indexed, "failed": offered - indexed, "nodes": n_nodes}
+    tally = papers.agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.count_if(F.col("arxiv_id").isNotNull()).alias("new"),
+        F.count_if(X.has_ascii_letter("summary")).alias("indexed"),
+    ).first()
+    seen = feed_seen.get
+    counts = {
+        "inspected": seen["inspected"], "rejected": seen["rejected"],
+        "known": ids_seen.get["window_ids"] - tally["new"], "new": tally["new"],
+        "papers": tally["papers"], "indexed": tally["indexed"], "failed": tally["papers"] - tally["indexed"],
+        "nodes": n_nodes,
+    }
     if stop_before_ledger:
         return IngestResult(spark.createDataFrame([], S.LEDGER_SCHEMA), n_nodes, 0, counts)
 
