@@ -67,7 +67,7 @@ def translate_glossary(texts: DataFrame, glossary: DataFrame, lang: str = TARGET
                        key: str = "output_id", text_col: str = "body") -> DataFrame:
     """(key, lang, text): each text translated token by token, layout kept."""
     terms = glossary_terms(glossary, lang)
-    small_terms, small = broadcast_if_few(terms)
+    _, small = broadcast_if_few(terms)
     if small:
         mapping = terms.agg(F.map_from_entries(F.collect_list(F.struct("term", "translation"))).alias("_m"))
         # One map for the whole job, evaluated once as a scalar subquery.

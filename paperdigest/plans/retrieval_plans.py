@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import retrieval as R
-from ..params import MAP_REDUCE_K, REPORT_K_ALL, REPORT_K_DAY
+from ..params import REPORT_K_ALL, REPORT_K_DAY
 from ..sources.tables import Tables
 
 QUERY_ID = 1
@@ -156,17 +156,3 @@ PREFIX_FILTER_SQL = """
 SELECT node_id, arxiv_id, published_day FROM index_nodes
 WHERE starts_with(metadata.published_date, '2024-05')
 """
-
-
-def map_reduce_top(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day: dt.date = REPORT_DAY) -> DataFrame:
-    """Top 100 nodes of the report day with text and metadata, the input of the map phase."""
-    t = Tables(spark, folder)
-    return R.topk_nodes(
-        t.index(), R.query_row(t.queries(), query_id), MAP_REDUCE_K, day=day, extra=["text", "metadata", "vector"]
-    )
-
-
-def first_row_value(df: DataFrame, col: str):
-    """Small helper for tests: the value of ``col`` in the first row."""
-    row = df.select(F.col(col)).first()
-    return None if row is None else row[0]
