@@ -103,14 +103,11 @@ def hashed_counts(text: str | Column, dim: int = EMBED_DIM) -> Column:
     return F.when(text.isNotNull(), counts)
 
 
-def l2_normalise(counts: str | Column, dim: int = EMBED_DIM) -> Column:
-    """Counts divided by their Euclidean norm (64-bit floats); null when all are 0 or null.
+def divide_by(counts: str | Column, norm: str | Column, dim: int = EMBED_DIM) -> Column:
+    """Element-wise ``counts / norm`` in 64-bit floats; null when the norm is 0 or null.
 
-    The norm enters the element-wise division as an array argument rather
-    than as an outer reference inside the lambda, so it is computed once per
-    row instead of once per element.
+    Unrolled over the fixed width, so it is plain arithmetic for whole-stage
+    codegen; ``norm`` should be a column computed once (see :func:`norm`).
     """
-    counts = col_(counts)
-    total = F.aggregate(counts, F.lit(0.0), lambda acc, c: acc + c * c)
-    norms = F.array_repeat(F.sqrt(total), dim)
-    return F.when(total > 0, F.zip_with(counts, norms, lambda c, z: c / z))
+    counts, norm_c = col_(counts), col_(norm)
+    return F.when(norm_c > 0, F.array(*[_elem(counts, i) / norm_c for i in range(dim)]))
\ No newline at end of file

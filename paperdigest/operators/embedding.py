@@ -20,9 +20,15 @@ from ..params import EMBED_DIM
 
 
 def embed_hash(df: DataFrame, text_col: str = "text", out_col: str = "vector", dim: int = EMBED_DIM) -> DataFrame:
-    """Add ``out_col``: L2-normalised hashed token counts (doubles), null without tokens."""
+    """Add ``out_col``: L2-normalised hashed token counts (doubles), null without tokens.
+
+    Counts, norm and quotient are three projections, so the counts are built
+    once per row and the norm (summed left to right from the first position)
+    once, not once per use.
+    """
     counted = df.withColumn("_counts", V.hashed_counts(F.col(text_col), dim))
-    return counted.withColumn(out_col, V.l2_normalise("_counts", dim)).drop("_counts")
+    normed = counted.withColumn("_norm", V.norm("_counts", dim))
+    return normed.withColumn(out_col, V.divide_by("_counts", "_norm", dim)).drop("_counts", "_norm")
 
 
 EmbedModel = Callable[[list[str]], list[list[float]]]
