@@ -2,9 +2,10 @@
 
 A body is split into lines (empty lines kept) and each stripped line into
 sentences after '.', '!' or '?' plus white space. The default translator is
-a glossary lookup per space-separated token; with the glossary broadcast as
-one map it runs row by row inside the scan, with no shuffle of tokens. A
-glossary too large to broadcast falls back to exploding tokens and joining.
+a glossary lookup per space-separated token; a glossary under the row bound
+becomes one map, a scalar subquery evaluated once and read by every task, so
+the lookup runs row by row inside the scan with no shuffle of tokens. A larger
+glossary falls back to exploding tokens and joining them with it.
 A translation model plugs in through :func:`translate_with_model`: distinct
 sentences go to the model once, and the results are joined back and
 reassembled.
