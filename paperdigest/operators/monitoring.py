@@ -107,14 +107,22 @@ def source_reconciliation(feed: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def index_duplicates(index: DataFrame) -> DataFrame:
-    """(arxiv_id, chunk_no) pairs stored more than once, with copy count and text equality."""
+    """(arxiv_id, chunk_no) pairs stored more than once, with copy count and text equality.
+
+    Texts are compared through their SHA-256 digests (smallest equals largest
+    means all equal), so the aggregation shuffles 64 characters per node, not
+    the node's text.
+    """
+    digest = F.sha2(F.col("text"), 256)
     agg = index.groupBy("arxiv_id", "chunk_no").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("text").alias("_texts"),
+        F.min(digest).alias("_lo"),
+        F.max(digest).alias("_hi"),
         F.count("text").alias("_nonnull"),
         F.min("node_id").alias("first_node_id"),
     )
-    same = (F.col("_texts") <= 1) & ((F.col("_nonnull") == F.col("copies")) | (F.col("_nonnull") == 0))
+    one_text = F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True))
+    same = one_text & ((F.col("_nonnull") == F.col("copies")) | (F.col("_nonnull") == 0))
     return agg.filter(F.col("copies") > 1).select(
         "arxiv_id", "chunk_no", F.col("copies").cast("long"), same.alias("same_text"), "first_node_id"
     )

@@ -331,3 +331,19 @@ def test_ingest_writes_ingest_and_index_counts(spark, scratch):
     assert (s["inspected"], s["rejected"], s["known"], s["new"]) == (6, 1, 0, 4)
     assert (s["papers"], s["indexed"], s["failed"]) == (4, 3, 1)
     assert s["nodes"] == result.nodes_added and s["ledger_rows"] == result.ids_added == 3
+
+
+def test_index_duplicates_compare_texts_exactly(spark):
+    from paperdigest.operators.monitoring import index_duplicates
+
+    rows = [
+        (1, "a", 0, "same words"), (2, "a", 0, "same words"),            # equal copies
+        (3, "b", 0, "first text"), (4, "b", 0, "first text "),           # differ by one space
+        (5, "c", 1, "only once"),                                        # not a duplicate
+        (6, "d", 0, None), (7, "d", 0, None),                            # both texts missing
+        (8, "e", 2, "x"), (9, "e", 2, None), (10, "e", 2, "x"),          # one copy without text
+    ]
+    df = spark.createDataFrame(rows, "node_id long, arxiv_id string, chunk_no int, text string")
+    got = {(r["arxiv_id"], r["chunk_no"]): (r["copies"], r["same_text"], r["first_node_id"])
+           for r in index_duplicates(df).collect()}
+    assert got == {("a", 0): (2, True, 1), ("b", 0): (2, False, 3), ("d", 0): (2, True, 6), ("e", 2): (3, False, 8)}
