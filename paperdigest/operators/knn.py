@@ -21,9 +21,10 @@ half a unit of the 6th decimal, so every node that could still tie after
 rounding is kept, and the final window ranks on the rounded value with the
 node id as tie-break.
 
-The query table is read on the driver after its row count is checked; past
-``MAX_QUERIES_PER_SCAN`` queries are taken in blocks of that size, one scan per
-block, each block's candidates written to the run folder before the next.
+The query table is read on the driver through a bounded read (at most
+``MAX_QUERIES_PER_SCAN`` + 1 rows); past that bound queries are taken in blocks
+of that size, one scan per block, each block's candidates written to the run
+folder before the next block is read.
 """
 
 from __future__ import annotations
@@ -205,10 +206,13 @@ def nearest(nodes: DataFrame, queries: DataFrame, node_key: str | None = None, q
     nodes = nodes.select(*dict.fromkeys(cols))
     keys = F.col(query_keys) if query_keys else F.lit(None).cast("array<int>")
     q = queries.select("query_id", "k", "vector", keys.alias("_keys"))
-    n_queries, kmax = q.agg(F.count(F.lit(1)), F.max("k")).first()
-    if n_queries <= MAX_QUERIES_PER_SCAN:
-        found = _one_scan(nodes, q.collect(), node_key, payload, dim)
+    # One bounded read: at most MAX_QUERIES_PER_SCAN + 1 rows ever reach the driver here.
+    rows = q.limit(MAX_QUERIES_PER_SCAN + 1).collect()
+    if len(rows) <= MAX_QUERIES_PER_SCAN:
+        kmax = max((r["k"] for r in rows if r["k"] is not None), default=0)
+        found = _one_scan(nodes, rows, node_key, payload, dim)
     else:
+        n_queries, kmax = q.agg(F.count(F.lit(1)), F.max("k")).first()
         found = _blockwise(nodes, q, n_queries, node_key, payload, dim)
     scored = found.withColumn("distance", F.round("raw", 6)).drop("raw")
     w = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("distance"), "node_id")
