@@ -154,20 +154,24 @@ def newest_first(feed: DataFrame, run: RunParams) -> DataFrame:
     return global_positions(ordered, "pos").select("pos", "arxiv_id", "published", "fetch_run_id")
 
 
-def global_positions(ordered: DataFrame, name: str) -> DataFrame:
+def global_positions(ordered: DataFrame, name: str, materialised: bool = False) -> DataFrame:
     """Number the rows of a globally sorted frame 1, 2, ... in sort order.
 
     Each row gets its offset within its partition plus the row count of all
     earlier partitions; the per-partition counts are one row per partition, a
     small table joined back by broadcast. Order within a partition is the sort
-    order, so positions follow it across the whole frame.
+    order, so positions follow it across the whole frame. The tagged rows are
+    checkpointed so that both uses see the same partitions; a frame that is
+    already ``materialised`` (read from a checkpoint or a written table, so its
+    partitions and row order are fixed) is numbered in its stored order as is.
     """
     spark = ordered.sparkSession
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
-    checkpoint_root(spark)
-    tagged = tagged.checkpoint()
+    if not materialised:
+        checkpoint_root(spark)
+        tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     offsets = counts.withColumn(
         "_offset",

@@ -71,9 +71,13 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def assign_node_ids(nodes: DataFrame, first_id: int) -> DataFrame:
-    """Dense, deterministic node ids first_id, first_id + 1, ... in (arxiv_id, chunk_no) order."""
-    ordered = nodes.orderBy("arxiv_id", "chunk_no")
-    numbered = FD.global_positions(ordered, "_pos")
+    """Dense node ids first_id, first_id + 1, ... for materialised ``nodes``.
+
+    ``nodes`` comes from a checkpoint, so its partitions and row order are
+    fixed: ids follow that stored order (per-partition offsets), with no sort
+    and no second copy of the rows, and a recomputed task gets the same ids.
+    """
+    numbered = FD.global_positions(nodes, "_pos", materialised=True)
     return numbered.withColumn("node_id", (F.col("_pos") - 1 + F.lit(first_id)).cast("long")).drop("_pos")
 
 
