@@ -71,8 +71,13 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def assign_node_ids(nodes: DataFrame, first_id: int) -> DataFrame:
-    """Dense, deterministic node ids first_id, first_id + 1, ... in (arxiv_id, chunk_no) order."""
-    ordered = nodes.orderBy("arxiv_id", "chunk_no")
+    """Dense, deterministic node ids first_id, first_id + 1, ... in (published_day, arxiv_id, chunk_no) order.
+
+    The same sort prepares the day-partitioned index write: each task holds a
+    contiguous range of days, so it writes few day folders (few files), and
+    range partitioning splits a day that holds many nodes over several tasks.
+    """
+    ordered = nodes.orderBy("published_day", "arxiv_id", "chunk_no")
     numbered = FD.global_positions(ordered, "_pos")
     return numbered.withColumn("node_id", (F.col("_pos") - 1 + F.lit(first_id)).cast("long")).drop("_pos")
 
