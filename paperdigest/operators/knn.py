@@ -127,12 +127,16 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
                 found += candidates(mat, np.flatnonzero(ok), everywhere)
             if by_key:
                 key_col = batch.column(node_key)
-                keyed = ok & ~key_col.is_null().to_numpy(zero_copy_only=False)
-                keys = key_col.fill_null(0).to_numpy(zero_copy_only=False)
-                for kv in np.unique(keys[keyed]):
+                keyed = np.flatnonzero(ok & ~key_col.is_null().to_numpy(zero_copy_only=False))
+                keys = key_col.fill_null(0).to_numpy(zero_copy_only=False)[keyed]
+                # Rows grouped by key with one sort, so the work does not grow with rows x keys.
+                order = np.argsort(keys, kind="stable")
+                rows_by_key, sorted_keys = keyed[order], keys[order]
+                values, starts, counts = np.unique(sorted_keys, return_index=True, return_counts=True)
+                for kv, start, count in zip(values, starts, counts):
                     qs = by_key.get(int(kv))
                     if qs is not None:
-                        found += candidates(mat, np.flatnonzero(keyed & (keys == kv)), qs)
+                        found += candidates(mat, rows_by_key[start:start + count], qs)
             for qpos, node_rows, dist in found:
                 take = pa.array(node_rows)
                 rows = pa.table(
