@@ -137,17 +137,18 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
                     qs = by_key.get(int(kv))
                     if qs is not None:
                         found += candidates(mat, rows_by_key[start:start + count], qs)
+            pieces = [] if kept is None else [kept]
             for qpos, node_rows, dist in found:
                 take = pa.array(node_rows)
-                rows = pa.table(
+                pieces.append(pa.table(
                     {
                         "_qpos": pa.array(qpos, pa.int64()),
                         "node_id": batch.column("node_id").take(take),
                         **{p: batch.column(p).take(take) for p in payload},
                         "raw": pa.array(dist, pa.float64()),
                     }
-                )
-                kept = rows if kept is None else pa.concat_tables([kept, rows])
+                ))
+            kept = pa.concat_tables(pieces) if pieces else None
             if kept is not None and kept.num_rows:
                 q = kept.column("_qpos").to_numpy()
                 kept = kept.take(pa.array(keep_nearest(q, kept.column("raw").to_numpy(), ks)))
