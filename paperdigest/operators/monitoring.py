@@ -89,11 +89,13 @@ def source_reconciliation(feed: DataFrame, runs: DataFrame) -> DataFrame:
     sizes = groups.groupBy("run_day", "days_ago").agg(F.count(F.lit(1)).alias("_runs"))
     grouped = groups.join(sizes.filter(F.col("_runs") >= 2), ["run_day", "days_ago"]).drop("_runs")
     rows = feed.groupBy(F.col("fetch_run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("rows"))
+    # Only runs that share a day and window are compared: their (small) run table is
+    # joined first, so the distinct below shuffles just the rows of those runs.
     ids = (
         feed.select(F.col("fetch_run_id").alias("run_id"), X.short_id().alias("arxiv_id"))
         .filter(F.col("arxiv_id").isNotNull())
-        .distinct()
         .join(grouped.select("run_id", "run_day", "days_ago"), "run_id")
+        .distinct()
     )
     spread = ids.groupBy("run_day", "days_ago", "arxiv_id").agg(F.count(F.lit(1)).alias("_holders"))
     per_run = ids.join(spread, ["run_day", "days_ago", "arxiv_id"]).groupBy("run_id").agg(
