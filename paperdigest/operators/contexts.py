@@ -59,8 +59,10 @@ def map_contexts(chunked: DataFrame, keys: list[str] | None = None) -> DataFrame
 def latest_calls(outputs: DataFrame) -> DataFrame:
     """The final answer of each model call (report_run_id, stage, chunk_id).
 
-    A max over (created_at, output_id, ...) structs: hash aggregation with
-    partial results before the shuffle; a null chunk_id is its own call.
+    A max over (created_at, output_id, ...) structs: an aggregate with partial
+    results before the shuffle (planned as a sort aggregate, the struct holding
+    text), so retries of a call collapse map-side; a null chunk_id is its own
+    call.
     """
     best = F.max(
         F.struct("created_at", "output_id", "run_date", "model", "text")
