@@ -45,8 +45,8 @@ def new_rows(batch_rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def new_papers(batch_rows: DataFrame, ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per new id, the latest fetched record.
+
     The latest record per id is picked first (an aggregate with map-side partial
-    The latest record per id is picked first (a hash aggregate with partial
     results), so a repeated id is one row before the ledger join shuffles it.
     """
     return new_rows(latest_per_id(batch_rows, columns), ledger)
