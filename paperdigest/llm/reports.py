@@ -12,6 +12,7 @@ from paperdigest.llm.licenses import scan_licenses
 from paperdigest.llm.line_chunks import remove_repeated_chunks
 from paperdigest.llm.packing import pack_documents
 from paperdigest.llm.quality import judge_quality
+from paperdigest.llm.repeats import digest_words, find_repeats
 from paperdigest.llm.tables import read_table
 from paperdigest.llm.token_counts import count_tokens
 from paperdigest.llm.token_files import read_token_files, token_positions, write_token_files
@@ -51,6 +52,16 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, how many repeat long passages of earlier documents, and a checksum of the rest."""
+    documents = read_table(spark, folder, "documents")
+    whole = digest_words(documents)
+    cut = digest_words(find_repeats(documents)).select("doc_id", F.col("n_removed").alias("cut"), F.col("kept_sha256").alias("left"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("cut", "n_removed").alias("n_removed"), F.coalesce("left", "kept_sha256").alias("kept_sha256")
+    )
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every token of the corpus in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
