@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paperdigest.llm.decontaminate import find_benchmark_passages
 from paperdigest.llm.licenses import scan_licenses
 from paperdigest.llm.line_chunks import remove_repeated_chunks
+from paperdigest.llm.near_duplicates import near_duplicate_groups
 from paperdigest.llm.packing import pack_documents
 from paperdigest.llm.quality import judge_quality
 from paperdigest.llm.repeats import digest_words, find_repeats
@@ -62,6 +63,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document; one document of each group is kept."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every token of the corpus in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
