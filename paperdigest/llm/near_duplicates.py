@@ -152,11 +152,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     members = stage(members.join(stage(undecided, "undecided"), "band"), "undecided-members")
     own = _shared_sizes(texts.join(members.select("_doc").distinct(), "_doc", "left_semi"), kind)
     members = members.join(stage(own, "own-shingles"), "_doc", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
-    members = stage(members.filter(F.col("shared") * 100 >= F.col("n") * percent).drop("own"), "undecided-members")
-    left, right = (members.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("_doc", "n", "component", "shared"))) for side in "ab")
+    members = members.filter(F.col("shared") * 100 >= F.col("n") * percent)
+    members = members.groupBy("_doc", "n", "component", "shared").agg(F.collect_set("band").alias("bands"))
+    members = stage(members.withColumn("band", F.explode("bands")), "undecided-members")
+    left, right = (members.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("_doc", "n", "component", "shared", "bands"))) for side in "ab")
     most = F.least("shared_a", "shared_b")
     possible = (F.col("_doc_a") < F.col("_doc_b")) & (F.col("component_a") != F.col("component_b")) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
-    pairs = left.join(right, (left["band"] == right["band"]) & possible).select(F.col("_doc_a").alias("a"), F.col("_doc_b").alias("b")).distinct()
+    once = left["band"] == F.array_min(F.array_intersect("bands_a", "bands_b"))  # a pair counts in its first common band only
+    pairs = left.join(right, (left["band"] == right["band"]) & possible & once).select(F.col("_doc_a").alias("a"), F.col("_doc_b").alias("b"))
     more = stage(_confirm(pairs, texts, percent, kind), "more-links")
 
     groups = components(links.union(more).union(copies))
