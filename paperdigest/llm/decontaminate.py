@@ -89,7 +89,7 @@ def find_benchmark_passages(
 
     begin = F.col("at") - F.col("offset") + 1
     possible = hits.join(rarest, "shingle").select("_doc", begin.alias("start"), "size", "window").filter("start > 0")
-    by_doc = stage(possible.groupBy("_doc").agg(F.collect_set(F.struct("start", "size", "window")).alias("_possible")), "possible-runs")
+    by_doc = stage(possible.groupBy("_doc").agg(F.collect_set(F.struct("start", "size", "window")).alias("_possible")), "possible-runs").hint("merge")
 
     text = F.col(text_col)
     texts = docs.select(id_col, text_col).join(by_doc, F.col(id_col).eqNullSafe(F.col("_doc")), "left")
