@@ -123,7 +123,8 @@ def language_references(features: DataFrame, lang_col: str, min_words: int) -> d
         total = F.aggregate(name, F.lit(0).cast("long"), lambda a, b: a + b)
         bins = usable.select(lang_col, F.posexplode(F.transform(name, lambda x: x / total)).alias("bin", "share"))
         rows = bins.groupBy(lang_col, "bin").agg(F.avg("share").alias("share")).orderBy(lang_col, "bin").collect()
-        found[name] = np.array([r["share"] for r in rows]).reshape(len({r[lang_col] for r in rows}), -1)
+        languages = sorted({r[lang_col] for r in rows})
+        found[name] = np.array([[r["share"] for r in rows if r[lang_col] == lang] for lang in languages])
     return found
 
 
