@@ -113,3 +113,8 @@ def citations(text: str | Column = "text") -> Column:
 
 def sorted_distinct(arr: Column) -> Column:
     return F.array_sort(F.array_distinct(arr))
+
+
+def time_text(column: str) -> Column:
+    """A time without zone as 'yyyy-MM-dd HH:mm:ss', whatever the session's time zone."""
+    return F.substring(F.col(column).cast("timestamp_ntz").cast("string"), 1, 19)

@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from .retrieval import candidate_nodes
 from .knn import nearest
 
-MAX_LISTS = 65536
-
 
 def default_lists(n_nodes: int) -> int:
-    return max(1, min(MAX_LISTS, int(math.ceil(math.sqrt(max(n_nodes, 1))))))
+    return max(1, math.ceil(math.sqrt(n_nodes)))
 
 
 def train_quantizer(nodes: DataFrame, n_lists: int, seed: int = 7, max_iter: int = 10):

@@ -113,7 +113,7 @@ def project_papers(feed: DataFrame) -> DataFrame:
         "title",
         X.author_names().alias("authors"),
         X.newline_to_space("summary").alias("summary"),
-        F.date_format("published", "yyyy-MM-dd HH:mm:ss").alias("published_date"),
+        X.time_text("published").alias("published_date"),
         "pdf_url",
         "categories",
     )

@@ -106,7 +106,7 @@ def metadata(papers: DataFrame) -> DataFrame:
             F.col("arxiv_id"),
             F.col("title"),
             F.concat_ws(", ", X.author_names()).alias("authors"),
-            F.date_format("published", "yyyy-MM-dd HH:mm:ss").alias("published_date"),
+            X.time_text("published").alias("published_date"),
             F.col("pdf_url"),
             F.concat_ws(", ", F.col("categories")).alias("categories"),
         ).alias("metadata"),
@@ -119,17 +119,8 @@ def retry_set(papers: DataFrame) -> DataFrame:
 
 
 def indexed_ids(index: DataFrame, papers: DataFrame) -> DataFrame:
-    """Distinct ids of ``papers`` that already have nodes in the index.
-
-    A paper's nodes live in the partition of its publication day, so the
-    index is read only for the days the papers were published on (partition
-    pruning on a day-partitioned index); the day range is one small aggregate.
-    """
-    bounds = papers.agg(F.min(F.to_date("published")), F.max(F.to_date("published"))).first()
-    if bounds is None or bounds[0] is None:
-        return index.select("arxiv_id").limit(0)
-    days = index.filter(F.col("published_day").between(F.lit(bounds[0]), F.lit(bounds[1])))
-    return days.select("arxiv_id").join(papers.select("arxiv_id"), "arxiv_id", "left_semi").distinct()
+    """Distinct ids of ``papers`` that already have nodes in the index, on whatever day they are stored."""
+    return index.select("arxiv_id").join(papers.select("arxiv_id"), "arxiv_id", "left_semi").distinct()
 
 
 def indexable(papers: DataFrame) -> DataFrame:

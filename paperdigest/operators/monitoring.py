@@ -20,8 +20,8 @@ def range_bounds(runs: DataFrame) -> DataFrame:
         "run_id",
         "window_start",
         "window_end",
-        F.date_format("window_start", "yyyyMMddHHmmss").alias("start_text"),
-        F.date_format("window_end", "yyyyMMddHHmmss").alias("end_text"),
+        F.regexp_replace(X.time_text("window_start"), "[^0-9]", "").alias("start_text"),
+        F.regexp_replace(X.time_text("window_end"), "[^0-9]", "").alias("end_text"),
         F.date_sub(F.to_date("window_end"), 1).alias("target_day"),
     )
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as X
@@ -94,7 +94,9 @@ def build_nodes(papers: DataFrame, run: RunParams, embed_model: Callable | None
     if embed_model is None:
         embedded = EM.embed_hash(windows, "text", "vector")
     else:
-        embedded = EM.embed_with_model(windows, embed_model, "text", "vector").filter(F.col("embed_error").isNull())
+        # A paper with a failed window is held back whole: it stays out of the ledger and comes again next run.
+        failed = F.count_if(F.col("embed_error").isNotNull() | F.col("vector").isNull()).over(Window.partitionBy("arxiv_id"))
+        embedded = EM.embed_with_model(windows, embed_model, "text", "vector").withColumn("_failed", failed).filter("_failed = 0")
     embedded = embedded.filter(F.col("vector").isNotNull())
     return embedded.select(
         "arxiv_id",

@@ -62,7 +62,12 @@ def write_posts(rendered: DataFrame, root: str) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Every written post file read back whole: run_date, lang, file_name, content."""
+    """Every written post file read back whole: run_date, lang, file_name, content; no rows when none was written."""
+    from pyarrow.fs import FileType
+
+    filesystem, base = _fs_and_path(root)
+    if filesystem.get_file_info(base).type == FileType.NotFound:
+        return spark.createDataFrame([], "run_date date, lang string, file_name string, content string")
     raw = spark.read.option("basePath", root).text(f"{root.rstrip('/')}/run_date=*/lang=*/*.md", wholetext=True)
     return raw.select(
         F.col("run_date").cast("date").alias("run_date"),
