@@ -3,8 +3,8 @@
 The ``tokenizers`` library splits a text at white space before it merges
 symbols, so the ids of a text are the ids of its words one after another.
 Corpus texts repeat their words, which makes this several times faster than
-encoding each text. A text that holds one of the tokenizer's special strings
-is encoded whole, because such a string also ends the stretch before it.
+encoding each text. Texts in which a word's ids could depend on its
+neighbours are encoded whole.
 """
 
 from __future__ import annotations
@@ -12,18 +12,21 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: White space stays with the text: one white space character opens each word, longer runs stand alone.
-SPACED_WORDS = f"{_SPACE}?{_OTHER}+|{_SPACE}+(?!{_OTHER})"
-#: For tokenizers that drop white space.
-BARE_WORDS = r"[^ \t-\r]+"
+from paperdigest.llm.words import Words, split_words, words_of_lists
+
+_CUT = "\x00"
+#: White space beyond ASCII next to ASCII white space: the tokenizer takes both as one run.
+_MIXED_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}][ \t-\r]"
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer in ``path``; keeps the ids of at most ``keep`` words."""
+    """Encodes texts with the tokenizer in ``path``; keeps the ids of at most ``keep`` words between calls."""
 
     def __init__(self, path: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -32,10 +35,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
-        self.words = re.compile(BARE_WORDS if drops_space else SPACED_WORDS)
+        self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special) or r"(?!)")
+        self.entangled = "|".join([*special, _CUT, _MIXED_SPACE])
         self.keep = keep
         self._forget()
 
@@ -48,30 +50,36 @@ class WordEncoder:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
         sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), dtype=np.uint32, count=int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(sizes.sum()))
         self.ids = np.concatenate([self.ids, flat])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _split(self, texts: pa.Array) -> Words:
+        """Words; where the tokenizer keeps white space, each with the white space before it."""
+        if self.drops_space:
+            return split_words(texts)
+        return words_of_lists(pc.split_pattern(pc.replace_substring_regex(texts, r"[ \t-\r]+", _CUT + r"\0"), _CUT))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text as unsigned 32-bit integers; null counts as the empty text."""
         if len(self.codes) > self.keep:
             self._forget()
-        whole = {i for i, t in enumerate(texts) if t and self.special.search(t)}
-        split = [[] if i in whole else self.words.findall(t or "") for i, t in enumerate(texts)]
-        new = set().union(*split) - self.codes.keys()
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, self.entangled)
+        words = self._split(pc.if_else(whole, "", texts))
+        vocabulary = words.vocabulary.to_pylist()
+        new = [w for w in vocabulary if w not in self.codes]
         if new:
-            self._learn(sorted(new))
-        sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-        codes = np.fromiter((self.codes[w] for ws in split for w in ws), dtype=np.int64, count=int(sizes.sum()))
+            self._learn(new)
+        codes = np.fromiter(map(self.codes.__getitem__, vocabulary), dtype=np.int64, count=len(vocabulary))[words.codes]
         starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         flat = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        cuts = ends[np.concatenate([[0], np.cumsum(sizes)])]
-        return [
-            np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, dtype=np.uint32)
-            if i in whole else flat[cuts[i] : cuts[i + 1]]
-            for i in range(len(texts))
-        ]
+        cuts = ends[words.starts]
+        found = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+        return found
 
 
 @functools.lru_cache(maxsize=2)

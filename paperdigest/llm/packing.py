@@ -80,7 +80,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id_col:
         for batch in batches:
             for rows in text_slices(batch, text_col):
                 at, start, length, crc, total = [], [], [], [], []
-                for i, ids in enumerate(encoder.encode(rows.column(text_col).to_pylist())):
+                for i, ids in enumerate(encoder.encode(rows.column(text_col))):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for a in range(0, len(ids), size):
                         piece = ids[a : a + size]

@@ -32,7 +32,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         encoder, part, start = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch, text_col):
-                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(rows.column(text_col).to_pylist())]
+                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(rows.column(text_col))]
                 sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))

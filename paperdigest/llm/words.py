@@ -41,7 +41,11 @@ class Words:
 def split_words(texts: pa.Array, lower_ascii: bool = False) -> Words:
     """Words of every text, null as an empty text; ``lower_ascii`` lower-cases A-Z first."""
     texts = pc.fill_null(texts, "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower_ascii else texts)
+    return words_of_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower_ascii else texts))
+
+
+def words_of_lists(lists: pa.ListArray) -> Words:
+    """The non-empty strings of every list."""
     values = lists.flatten()
     filled = pc.greater(pc.binary_length(values), 0)
     before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False), dtype=np.int64)])
