@@ -21,14 +21,15 @@ half a unit of the 6th decimal, so every node that could still tie after
 rounding is kept, and the final window ranks on the rounded value with the
 node id as tie-break.
 
-The query table is read on the driver through a bounded read (at most
-``MAX_QUERIES_PER_SCAN`` + 1 rows); past that bound queries are taken in blocks
-of that size, one scan per block, each block's candidates written to the run
-folder before the next block is read.
+Queries pass through the driver in blocks of ``QUERIES_PER_SCAN``, however many
+there are: one scan per block, and each block's candidates are written to the
+run folder before the next block is read.
 """
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -37,14 +38,13 @@ from pyspark.sql import types as T
 
 from ..params import EMBED_DIM
 from ..session import new_run_dir
-from .feed import global_positions
 
 # Slack above the k-th distance that keeps every node that may tie after rounding to 6 decimals.
 TIE_MARGIN = 2e-6
 # Queries compared per numpy block; bounds a task's distance matrix to this many rows.
 QUERY_SLICE = 256
 # Most queries one scan carries in its task closures.
-MAX_QUERIES_PER_SCAN = 20_000
+QUERIES_PER_SCAN = 20_000
 
 
 def squared_distances(nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -56,16 +56,17 @@ def squared_distances(nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return acc
 
 
-def keep_nearest(qpos: np.ndarray, dist: np.ndarray, k_of: np.ndarray) -> np.ndarray:
+def keep_nearest(qpos: np.ndarray, dist: np.ndarray, k_of: np.ndarray, node_ids: np.ndarray) -> np.ndarray:
     """Indexes of the rows within TIE_MARGIN of their query's k-th smallest distance.
 
     NaN distances sort last (as in Spark) and are kept only while a query has
-    fewer than k rows.
+    fewer than k rows. Of nodes at exactly the same distance only the k with
+    the lowest ids can be in the result, so copies of one vector do not pile up.
     """
     if len(qpos) == 0:
         return np.zeros(0, dtype=np.int64)
     dd = np.where(np.isnan(dist), np.inf, dist)
-    order = np.lexsort((dd, qpos))
+    order = np.lexsort((node_ids, dd, qpos))
     q_sorted, d_sorted = qpos[order], dd[order]
     _, start, count = np.unique(q_sorted, return_index=True, return_counts=True)
     k = k_of[q_sorted[start]]
@@ -73,6 +74,9 @@ def keep_nearest(qpos: np.ndarray, dist: np.ndarray, k_of: np.ndarray) -> np.nda
     full = count >= k
     thr[full] = d_sorted[start[full] + k[full] - 1]
     keep = d_sorted <= np.repeat(thr, count) + TIE_MARGIN
+    opens = np.append(True, (q_sorted[1:] != q_sorted[:-1]) | (d_sorted[1:] != d_sorted[:-1]))
+    place = np.arange(len(order))
+    keep &= place - np.maximum.accumulate(np.where(opens, place, 0)) < k_of[q_sorted]
     return order[keep]
 
 
@@ -98,7 +102,7 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
           by_key: dict[int, np.ndarray], node_key: str | None, payload: list[str], dim: int):
     """The per-partition function of the scan: Arrow batches of nodes in, candidate rows out."""
 
-    def candidates(mat: np.ndarray, cols: np.ndarray, qs: np.ndarray):
+    def candidates(mat: np.ndarray, node_ids: np.ndarray, cols: np.ndarray, qs: np.ndarray):
         out = []
         if len(cols) == 0:
             return out
@@ -113,7 +117,8 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
             thr = smallest[np.arange(len(part)), kcap - 1]
             thr[kk > len(cols)] = np.inf
             r, c = np.nonzero(dd <= thr[:, None] + TIE_MARGIN)
-            out.append((part[r], cols[c], dist[r, c]))
+            best = keep_nearest(part[r], dist[r, c], ks, node_ids[cols[c]])
+            out.append((part[r][best], cols[c][best], dist[r, c][best]))
         return out
 
     def run(batches):
@@ -122,9 +127,10 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
             if batch.num_rows == 0:
                 continue
             mat, ok = _batch_matrix(batch, dim)
+            node_ids = batch.column("node_id").fill_null(np.iinfo(np.int64).min).to_numpy()
             found = []
             if len(everywhere):
-                found += candidates(mat, np.flatnonzero(ok), everywhere)
+                found += candidates(mat, node_ids, np.flatnonzero(ok), everywhere)
             if by_key:
                 key_col = batch.column(node_key)
                 keyed = np.flatnonzero(ok & ~key_col.is_null().to_numpy(zero_copy_only=False))
@@ -136,7 +142,7 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
                 for kv, start, count in zip(values, starts, counts):
                     qs = by_key.get(int(kv))
                     if qs is not None:
-                        found += candidates(mat, rows_by_key[start:start + count], qs)
+                        found += candidates(mat, node_ids, rows_by_key[start:start + count], qs)
             pieces = [] if kept is None else [kept]
             for qpos, node_rows, dist in found:
                 take = pa.array(node_rows)
@@ -151,7 +157,8 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
             kept = pa.concat_tables(pieces) if pieces else None
             if kept is not None and kept.num_rows:
                 q = kept.column("_qpos").to_numpy()
-                kept = kept.take(pa.array(keep_nearest(q, kept.column("raw").to_numpy(), ks)))
+                ids = kept.column("node_id").fill_null(np.iinfo(np.int64).min).to_numpy()
+                kept = kept.take(pa.array(keep_nearest(q, kept.column("raw").to_numpy(), ks, ids)))
         if kept is None or kept.num_rows == 0:
             return
         q = kept.column("_qpos").to_numpy()
@@ -211,32 +218,21 @@ def nearest(nodes: DataFrame, queries: DataFrame, node_key: str | None = None, q
     nodes = nodes.select(*dict.fromkeys(cols))
     keys = F.col(query_keys) if query_keys else F.lit(None).cast("array<int>")
     q = queries.select("query_id", "k", "vector", keys.alias("_keys"))
-    # One bounded read: at most MAX_QUERIES_PER_SCAN + 1 rows ever reach the driver here.
-    rows = q.limit(MAX_QUERIES_PER_SCAN + 1).collect()
-    if len(rows) <= MAX_QUERIES_PER_SCAN:
-        kmax = max((r["k"] for r in rows if r["k"] is not None), default=0)
+    kmax, root = 0, new_run_dir(nodes.sparkSession, "nearest")
+    stream = q.toLocalIterator()
+    rows = list(islice(stream, QUERIES_PER_SCAN))
+    while True:
+        kmax = max([kmax, *(r["k"] for r in rows if r["k"] is not None)])
         found = _one_scan(nodes, rows, node_key, payload, dim)
-    else:
-        n_queries, kmax = q.agg(F.count(F.lit(1)), F.max("k")).first()
-        found = _blockwise(nodes, q, n_queries, node_key, payload, dim)
+        found.write.mode("append").parquet(root)
+        rows = list(islice(stream, QUERIES_PER_SCAN))
+        if not rows:
+            break
+    found = nodes.sparkSession.read.schema(found.schema).parquet(root)
     scored = found.withColumn("distance", F.round("raw", 6)).drop("raw")
     w = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("distance"), "node_id")
     # The literal bound lets Catalyst put a partial per-partition limit below the shuffle.
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(
-        (F.col("rank") <= F.lit(int(kmax or 0))) & (F.col("rank") <= F.col("k"))
+        (F.col("rank") <= F.lit(int(kmax))) & (F.col("rank") <= F.col("k"))
     )
     return ranked.select("query_id", "rank", "node_id", *payload, "distance")
-
-
-def _blockwise(nodes: DataFrame, q: DataFrame, n_queries: int, node_key, payload, dim) -> DataFrame:
-    """One scan per block of queries; each block's candidates are written before the next is read."""
-    spark = nodes.sparkSession
-    root = new_run_dir(spark, "nearest")
-    n_blocks = -(-n_queries // MAX_QUERIES_PER_SCAN)
-    # Positions in query_id order from per-partition counts: no single-task window over all queries.
-    numbered = global_positions(q.orderBy("query_id"), "_pos")
-    blocks = numbered.withColumn("_block", F.floor((F.col("_pos") - 1) / MAX_QUERIES_PER_SCAN) + 1).drop("_pos")
-    for b in range(1, n_blocks + 1):
-        rows = blocks.filter(F.col("_block") == b).drop("_block").collect()
-        _one_scan(nodes, rows, node_key, payload, dim).write.mode("append").parquet(root)
-    return spark.read.parquet(root)

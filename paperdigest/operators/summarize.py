@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions import text as X
 from ..functions import vectors as V
 from ..params import EMBED_DIM, POST_END, POST_START
+from ..session import write_once
 from .contexts import ordered_join
 
 
@@ -116,6 +117,7 @@ def complete(
     ``model_factory`` runs once per task (load weights or open a client there);
     the model maps a list of prompts to a list of answers. A failing batch is
     retried row by row, and a failing row keeps a null answer and its error.
+    The answers are written at once, so later steps never ask the model again.
     """
     schema = T.StructType(
         list(df.schema.fields)
@@ -141,4 +143,4 @@ def complete(
             pdf["complete_error"] = errors
             yield pdf
 
-    return df.mapInPandas(run, schema)
+    return write_once(df.mapInPandas(run, schema), "answers")

@@ -2,10 +2,8 @@
 
 A body is split into lines (empty lines kept) and each stripped line into
 sentences after '.', '!' or '?' plus white space. The default translator is
-a glossary lookup per space-separated token; a glossary under the row bound
-becomes one map, a scalar subquery evaluated once and read by every task, so
-the lookup runs row by row inside the scan with no shuffle of tokens. A larger
-glossary falls back to exploding tokens and joining them with it.
+a glossary lookup per space-separated token, as a join of each text's distinct
+tokens with the glossary, whatever the size of either.
 A translation model plugs in through :func:`translate_with_model`: distinct
 sentences go to the model once, and the results are joined back and
 reassembled.
@@ -22,8 +20,8 @@ from pyspark.sql import types as T
 
 from ..functions import text as X
 from ..params import TARGET_LANG
+from ..session import write_once
 from .contexts import ordered_join
-from .sizing import broadcast_if_few
 
 SENTENCE_BREAK = f"(?<=[.!?]){X.WS}+"
 
@@ -66,24 +64,18 @@ def translate_tokens_expr(text: F.Column, mapping: F.Column) -> F.Column:
 
 def translate_glossary(texts: DataFrame, glossary: DataFrame, lang: str = TARGET_LANG,
                        key: str = "output_id", text_col: str = "body") -> DataFrame:
-    """(key, lang, text): each text translated token by token, layout kept."""
-    terms = glossary_terms(glossary, lang)
-    _, small = broadcast_if_few(terms)
-    if small:
-        mapping = terms.agg(F.map_from_entries(F.collect_list(F.struct("term", "translation"))).alias("_m"))
-        # One map for the whole job, evaluated once as a scalar subquery.
-        joined = texts.withColumn("_m", mapping.scalar())
-        return joined.select(key, F.lit(lang).alias("lang"), translate_tokens_expr(F.col(text_col), F.col("_m")).alias("text"))
-    return _translate_by_join(texts, terms, lang, key, text_col)
-
-
-def _translate_by_join(texts: DataFrame, terms: DataFrame, lang: str, key: str, text_col: str) -> DataFrame:
-    lines = texts.select(key, F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("line_no", "_line"))
-    toks = lines.select(key, "line_no", F.posexplode(F.split(X.strip("_line"), " ", -1)).alias("tok_no", "term"))
-    looked = toks.join(terms, "term", "left").withColumn("_t", F.coalesce("translation", "term"))
-    per_line = looked.groupBy(key, "line_no").agg(ordered_join("tok_no", "_t", " ").alias("_l"))
-    out = per_line.groupBy(key).agg(ordered_join("line_no", "_l", "\n").alias("text"))
-    return out.select(key, F.lit(lang).alias("lang"), "text")
+    """(key, lang, text): each text translated token by token, layout kept.
+
+    Each text's distinct tokens are joined with the glossary, and what was
+    found becomes the text's own small map.
+    """
+    tokens = F.flatten(F.transform(F.split(text_col, "\n", -1), lambda line: F.split(X.strip(line), " ", -1)))
+    used = texts.select(F.col(key).alias("_key"), F.explode(F.array_distinct(tokens)).alias("term")).distinct()
+    known = used.join(glossary_terms(glossary, lang), "term").groupBy("_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "translation"))).alias("_known")
+    )
+    joined = texts.join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.select(key, F.lit(lang).alias("lang"), translate_tokens_expr(F.col(text_col), F.col("_known")).alias("text"))
 
 
 def translation_status(outputs: DataFrame) -> DataFrame:
@@ -136,7 +128,7 @@ def translate_with_model(
                         ok.append(False)
             yield pd.DataFrame({"sentence": src, "translated": out, "ok": ok})
 
-    translated = distinct.mapInPandas(run, schema)
+    translated = write_once(distinct.mapInPandas(run, schema), "translations")
     # Empty sentences (empty lines) stay out of the join: they are frequent and need no model.
     filled = sents.filter(F.col("sentence") != "").join(translated, "sentence", "left").select(
         key, "line_no", "sent_no",

@@ -2,7 +2,7 @@
 
 Order of writes follows the rule "index first, ledger second":
 
-1. rejected feed rows go to a quarantine table;
+1. rejected feed rows go to a quarantine table, unless an earlier run put them there;
 2. the new papers of the window (not in the ledger, latest record per id)
    are materialised once with ``checkpoint()`` so that every later step sees
    the same set, even after a lost executor;
@@ -36,7 +36,7 @@ from ..params import RunParams
 from ..session import checkpoint_root
 from ..sources import schemas as S
 from ..sources.store import Ledger, VectorIndex
-from ..sources.tables import read_feed
+from ..sources.tables import read_feed, read_optional
 
 
 @dataclass
@@ -120,9 +120,13 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, run: RunParams,
     # the quarantine write scans the whole feed, the paper checkpoint every window id.
     feed_seen = Observation("ingest_feed")
     _, rejected = FD.split_rejects(feed.observe(feed_seen, *IN.inspected_counts(run)))
-    rejected.write.mode("append").parquet(paths.quarantine)
+    digest = F.sha2(F.to_json(F.struct(*rejected.columns)), 256)
+    held = read_optional(spark, paths.quarantine, rejected.schema).select(digest.alias("_digest")).distinct()
+    fresh = rejected.withColumn("_digest", digest).join(held, "_digest", "left_anti").drop("_digest")
+    fresh.write.mode("append").parquet(paths.quarantine)
     good, _ = FD.split_rejects(feed)
 
+    ledger_store.create()
     ledger = ledger_store.read()
     index = index_store.read()
     ids_seen = Observation("ingest_ids")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should start from; tuned per cluster by the operator.
 RECOMMENDED_CONF = {
@@ -64,6 +64,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/paperdigest/{job}-{uuid.uuid4().hex}"
 
 
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back, so that what made it (a model, say) runs once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
     """Set ``folder`` as checkpoint folder only when none is configured yet."""
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():

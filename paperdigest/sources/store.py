@@ -60,6 +60,11 @@ class Ledger(AppendStore):
 
     schema = S.LEDGER_SCHEMA
 
+    def create(self) -> None:
+        """Make the writable ledger as an empty table where there is none yet."""
+        if self.write_path:
+            self.spark.createDataFrame([], self.schema).coalesce(1).write.mode("ignore").parquet(self.write_path)
+
 
 class VectorIndex(AppendStore):
     """Index nodes with text, metadata and vector, partitioned by publication day."""

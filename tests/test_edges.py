@@ -246,7 +246,7 @@ def test_ingest_restart_after_index_write_adds_only_ledger_rows(spark, scratch):
     assert index.groupBy("arxiv_id", "chunk_no").count().filter("count > 1").count() == 0
     ids = [r[0] for r in index.select("node_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
-    assert spark.read.parquet(f"{out}/quarantine").count() >= 3
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1  # once, not once per run
 
 
 def test_stream_restart_adds_nothing_and_matches_batch(spark, scratch):
@@ -303,18 +303,62 @@ def test_repeated_count_counts_each_repeated_id_once(spark):
     assert got == [0, 0, 1, 2, 0]
 
 
-def test_glossary_translation_by_join_matches_the_map_path(spark, monkeypatch):
+def test_glossary_translation_keeps_layout_and_unknown_words(spark):
     glossary = spark.createDataFrame(
         [("the", "tr", "bu"), ("the", "tr", "bu"), ("and", "tr", "ve"), ("the", "fr", "le")], S.GLOSSARY_SCHEMA
     )
     texts = spark.createDataFrame(
-        [(1, "the cat and The dog  the,\n  and  "), (2, ""), (3, "\n\nthe\n")], "output_id long, body string"
+        [(1, "the cat and The dog  the,\n  and  "), (2, ""), (3, "\n\nthe\n"), (3, "\n\nthe\n"), (4, "none")], "output_id long, body string"
     )
-    by_map = sorted(tuple(r) for r in TR.translate_glossary(texts, glossary).collect())
-    # A glossary past the broadcast bound is translated by exploding tokens and joining.
-    monkeypatch.setattr(TR, "broadcast_if_few", lambda df: (df, False))
-    by_join = sorted(tuple(r) for r in TR.translate_glossary(texts, glossary).collect())
-    assert by_join == by_map
+    got = sorted((r["output_id"], r["text"]) for r in TR.translate_glossary(texts, glossary).collect())
+    assert got == [(1, "bu cat ve The dog  the,\nve"), (2, ""), (3, "\n\nbu\n"), (3, "\n\nbu\n"), (4, "none")]
+
+
+def _recording_model(log):
+    """A model that notes every text it is asked for and answers in capitals."""
+
+    def factory():
+        def model(texts):
+            with open(log, "a") as f:
+                f.writelines(f"{t}\n" for t in texts)
+            return [t.upper() for t in texts]
+
+        return model
+
+    return factory
+
+
+def test_models_are_asked_once_per_item(spark, scratch):
+    from paperdigest.operators.summarize import complete, reduce_posts
+
+    prompts = spark.createDataFrame([(1, 0, "see [arxiv:1]"), (1, 1, "none")], "report_run_id long, chunk_id int, prompt string")
+    answers = complete(prompts, _recording_model(f"{scratch}-prompts"), out_col="text")
+    assert reduce_posts(answers).count() == 1 and answers.count() == 2
+    assert sorted(open(f"{scratch}-prompts").read().splitlines()) == ["none", "see [arxiv:1]"]
+
+    texts = spark.createDataFrame([(1, "One. Two.\n\nOne."), (2, "Two.")], "output_id long, body string")
+    got = TR.translate_with_model(texts, _recording_model(f"{scratch}-sentences"))
+    assert sorted((r["output_id"], r["text"], r["ok"]) for r in got.collect()) == [(1, "ONE. TWO.\n\nONE.", True), (2, "TWO.", True)]
+    assert sorted(open(f"{scratch}-sentences").read().splitlines()) == ["One.", "Two."]
+
+
+def test_a_second_ingest_run_leaves_each_reject_once(spark, scratch):
+    write_feed(spark, scratch, [feed_row("http://x/abs/1v1", summary="alpha"), feed_row(None), feed_row(None, summary="other")])
+    paths = _paths(scratch, f"{scratch}/out")
+    assert run_ingest(spark, paths, RUN).ids_added == 1
+    assert run_ingest(spark, paths, RUN).ids_added == 0
+    assert spark.read.parquet(paths.quarantine).count() == 2
+
+
+def test_ledger_is_created_empty_and_never_replaced(spark, scratch):
+    from paperdigest.sources.store import Ledger
+
+    ledger = Ledger(spark, [], f"{scratch}/ledger")
+    ledger.create()
+    assert spark.read.parquet(f"{scratch}/ledger").count() == 0
+    ledger.append(spark.createDataFrame([("a", "2024-05-09")], S.LEDGER_SCHEMA))
+    ledger.create()
+    assert ledger.read().count() == 1
 
 
 def test_ingest_writes_ingest_and_index_counts(spark, scratch):

@@ -73,7 +73,7 @@ def test_nearest_keeps_ties_across_partitions(spark):
 def test_keep_nearest_margin_and_nan():
     qpos = np.array([0, 0, 0, 0, 1, 1])
     dist = np.array([0.3, 0.1, 0.1 + 1e-7, 0.9, np.nan, 0.2])
-    kept = set(knn.keep_nearest(qpos, dist, np.array([1, 3])).tolist())
+    kept = set(knn.keep_nearest(qpos, dist, np.array([1, 3]), np.arange(6)).tolist())
     # query 0 (k=1): 0.1 and the value within the margin; query 1 (k=3): both rows, NaN included
     assert kept == {1, 2, 4, 5}
 
@@ -85,7 +85,13 @@ def test_nearest_in_query_blocks_matches_one_scan(spark, monkeypatch):
     n, q = _frames(spark, nodes, queries)
     one = sorted(tuple(r) for r in knn.nearest(n, q, node_key="key", query_keys="keys", dim=4).collect())
     # Past the per-scan bound the queries are taken in blocks, each block's candidates written first.
-    monkeypatch.setattr(knn, "MAX_QUERIES_PER_SCAN", 2)
+    monkeypatch.setattr(knn, "QUERIES_PER_SCAN", 2)
     blocks = sorted(tuple(r) for r in knn.nearest(n, q, node_key="key", query_keys="keys", dim=4).collect())
     assert blocks == one
     assert one == _brute(nodes, queries)
+
+
+def test_copies_of_one_vector_are_cut_to_k_before_the_shuffle():
+    ids = np.arange(5000)[::-1]
+    kept = knn.keep_nearest(np.zeros(5000, dtype=np.int64), np.full(5000, 0.5), np.array([3]), ids)
+    assert sorted(ids[kept].tolist()) == [0, 1, 2]

@@ -45,5 +45,6 @@ def test_single_query_top_k_is_scan_project_take(spark, data_dir):
 def test_per_query_top_k_is_limited_before_the_shuffle(spark, data_dir):
     df = TP.multi_query_topk(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
-    assert "MapInArrow" in plan
+    # The lower limit stands below the shuffle, over candidates that the node scan has written.
+    assert -1 < plan.find("Exchange") < plan.rfind("WindowGroupLimit")
+    assert "Join" not in plan
