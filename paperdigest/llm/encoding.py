@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from paperdigest.llm.words import Words, split_words, words_of_lists
 
 _CUT = "\x00"
+#: Words handed to the library in one call; its result objects are far larger than the ids taken from them.
+_WORDS_PER_CALL = 10_000
 #: White space beyond ASCII next to ASCII white space: the tokenizer takes both as one run.
 _MIXED_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}][ \t-\r]"
 
@@ -28,7 +30,7 @@ _MIXED_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\
 class WordEncoder:
     """Encodes texts with the tokenizer in ``path``; keeps the ids of at most ``keep`` words between calls."""
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -69,8 +71,8 @@ class WordEncoder:
         words = self._split(pc.if_else(whole, "", texts))
         vocabulary = words.vocabulary.to_pylist()
         new = [w for w in vocabulary if w not in self.codes]
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), _WORDS_PER_CALL):
+            self._learn(new[at : at + _WORDS_PER_CALL])
         codes = np.fromiter(map(self.codes.__getitem__, vocabulary), dtype=np.int64, count=len(vocabulary))[words.codes]
         starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
