@@ -18,9 +18,13 @@ from . import feed as FD
 
 
 def batch(feed: DataFrame, run: RunParams) -> DataFrame:
-    """Usable, wanted rows of the window with their short id (repeats kept)."""
-    rows = FD.in_window(FD.wanted(FD.usable(feed)), run)
-    return rows.withColumn("arxiv_id", X.short_id())
+    """Usable, wanted rows of the window with their short id (repeats kept); rows without one are left out."""
+    return FD.in_window(identified(feed), run)
+
+
+def identified(feed: DataFrame) -> DataFrame:
+    """Usable, wanted rows whose URL holds a short id."""
+    return FD.wanted(FD.usable(feed)).withColumn("arxiv_id", X.short_id()).filter(F.col("arxiv_id").isNotNull())
 
 
 def latest_per_id(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -151,3 +151,37 @@ def author_papers(index: DataFrame) -> DataFrame:
         F.min("published_day").alias("first_day"),
         F.max("published_day").alias("last_day"),
     )
+
+
+def paper_trace(feed: DataFrame, index: DataFrame, ledger: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Every paper known anywhere, with what each stage holds of it and the last stage it reached.
+
+    Each table is first cut down to one row per paper, so that only those rows
+    meet in the last aggregate, however often a paper was fetched or cited.
+    """
+    fetched = feed.groupBy(X.short_id().alias("arxiv_id")).agg(
+        F.min("fetched_at").alias("first_fetched"), F.count_distinct("fetch_run_id").alias("fetches")
+    )
+    indexed = index.groupBy("arxiv_id").agg(F.count(F.lit(1)).alias("nodes"))
+    recorded = ledger.select(F.col("entry_id").alias("arxiv_id"), F.lit(True).alias("in_ledger")).distinct()
+    cited = outputs.select(F.explode(X.citations("text")).alias("arxiv_id"), "stage", "report_run_id").distinct()
+    cited = cited.groupBy("arxiv_id").agg(
+        F.count_if(F.col("stage") == "map").alias("map_runs"), F.count_if(F.col("stage") == "reduce").alias("post_runs")
+    )
+    known = fetched
+    for part in (indexed, recorded, cited):
+        known = known.unionByName(part, allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("fetches", "nodes", "map_runs", "post_runs")]
+    papers = known.filter(F.col("arxiv_id").isNotNull()).groupBy("arxiv_id").agg(
+        F.min("first_fetched").alias("first_fetched"), *counts, F.coalesce(F.bool_or("in_ledger"), F.lit(False)).alias("in_ledger")
+    )
+    last = (
+        F.when(F.col("post_runs") > 0, "posted")
+        .when(F.col("map_runs") > 0, "summarised")
+        .when(F.col("in_ledger"), "recorded")
+        .when(F.col("nodes") > 0, "indexed")
+        .when(F.col("fetches") > 0, "fetched")
+    )
+    return papers.select(
+        "arxiv_id", "first_fetched", "fetches", "nodes", "in_ledger", "map_runs", "post_runs", last.alias("last_stage")
+    )

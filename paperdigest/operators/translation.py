@@ -53,29 +53,34 @@ def glossary_terms(glossary: DataFrame, lang: str = TARGET_LANG) -> DataFrame:
     return glossary.filter(F.col("lang") == lang).dropDuplicates(["lang", "term"]).select("term", "translation")
 
 
-def translate_tokens_expr(text: F.Column, mapping: F.Column) -> F.Column:
-    """Per line: strip, split on single spaces, look each token up, rejoin."""
+def line_tokens(line: F.Column, strip: bool = True) -> F.Column:
+    """A line's tokens between single spaces, its ends stripped first unless ``strip`` is off."""
+    return F.split(X.strip(line) if strip else line, " ", -1)
+
+
+def translate_tokens_expr(text: F.Column, mapping: F.Column, strip: bool = True) -> F.Column:
+    """Per line: look each token up and rejoin them."""
     def line_fn(line):
-        toks = F.split(X.strip(line), " ", -1)
+        toks = line_tokens(line, strip)
         return F.array_join(F.transform(toks, lambda t: F.coalesce(F.try_element_at(mapping, t), t)), " ")
 
     return F.array_join(F.transform(F.split(text, "\n", -1), line_fn), "\n")
 
 
 def translate_glossary(texts: DataFrame, glossary: DataFrame, lang: str = TARGET_LANG,
-                       key: str = "output_id", text_col: str = "body") -> DataFrame:
-    """(key, lang, text): each text translated token by token, layout kept.
+                       key: str = "output_id", text_col: str = "body", strip: bool = True) -> DataFrame:
+    """(key, lang, text): each text translated token by token, layout kept (and line ends, unless ``strip`` is on).
 
     Each text's distinct tokens are joined with the glossary, and what was
     found becomes the text's own small map.
     """
-    tokens = F.flatten(F.transform(F.split(text_col, "\n", -1), lambda line: F.split(X.strip(line), " ", -1)))
+    tokens = F.flatten(F.transform(F.split(text_col, "\n", -1), lambda line: line_tokens(line, strip)))
     used = texts.select(F.col(key).alias("_key"), F.explode(F.array_distinct(tokens)).alias("term")).distinct()
     known = used.join(glossary_terms(glossary, lang), "term").groupBy("_key").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "translation"))).alias("_known")
     )
     joined = texts.join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
-    return joined.select(key, F.lit(lang).alias("lang"), translate_tokens_expr(F.col(text_col), F.col("_known")).alias("text"))
+    return joined.select(key, F.lit(lang).alias("lang"), translate_tokens_expr(F.col(text_col), F.col("_known"), strip).alias("text"))
 
 
 def translation_status(outputs: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def new_papers(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -
 # The batch of the default run and its new papers (latest record per id), in SQL.
 BATCH_SQL = f"""
 batch AS (
-  SELECT *, {SHORT_ID_SQL} AS arxiv_id FROM feed_entries WHERE {USABLE_SQL} AND {WANTED_SQL} AND {WINDOW_SQL}
+  SELECT *, {SHORT_ID_SQL} AS arxiv_id FROM feed_entries
+  WHERE contains(entry_id_full, '/abs/') AND {USABLE_SQL} AND {WANTED_SQL} AND {WINDOW_SQL}
 ), fresh AS (
   SELECT * FROM batch WHERE arxiv_id NOT IN (SELECT entry_id FROM processed_ledger WHERE entry_id IS NOT NULL)
 ), papers AS (
@@ -246,17 +247,20 @@ def ingest_rerun(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN)
     return spark.createDataFrame(stats, schema)
 
 
-INGEST_RERUN_SQL = f"""
-WITH {BATCH_SQL}, embeddable AS (
-  SELECT * FROM papers WHERE regexp_matches(summary, '[A-Za-z]')
-), todo AS (
+# Word windows of the embeddable papers that the index does not hold yet, in SQL.
+NEW_WINDOWS_SQL = f"""todo AS (
   SELECT arxiv_id, {_words_sql("replace(summary, chr(10), ' ')")} AS words FROM embeddable
   WHERE arxiv_id NOT IN (SELECT arxiv_id FROM index_nodes)
 ), starts AS (
   SELECT words, unnest(range(0, len(words), 170)) AS s FROM todo WHERE len(words) > 0
 ), windows AS (
   SELECT array_to_string(words[s + 1 : s + 200], ' ') AS text FROM starts WHERE s = 0 OR s + 30 < len(words)
-)
+)"""
+
+INGEST_RERUN_SQL = f"""
+WITH {BATCH_SQL}, embeddable AS (
+  SELECT * FROM papers WHERE regexp_matches(summary, '[A-Za-z]')
+), {NEW_WINDOWS_SQL}
 SELECT 1 AS run_no, (SELECT count(*) FROM embeddable)::BIGINT AS new_ids,
        (SELECT count(*) FROM windows WHERE regexp_matches(text, '[A-Za-z]'))::BIGINT AS nodes_added
 UNION ALL
@@ -264,6 +268,39 @@ SELECT 2, 0::BIGINT, 0::BIGINT
 """
 
 
+def ingest_restart(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Stop the ingest between its index write and its ledger write, then run it again on what is left.
+
+    One row per attempt: what it added, and what index and ledger hold after it.
+    """
+    t = Tables(spark, folder)
+    paths = _paths(spark, t, "ingest-restart")
+    attempts = []
+    for attempt, stop in ((1, True), (2, False)):
+        result = run_ingest(spark, paths, run, stop_before_ledger=stop)
+        nodes = VectorIndex(spark, paths.index_paths, paths.index_out).read().count()
+        recorded = Ledger(spark, paths.ledger_paths, paths.ledger_out).read().count()
+        attempts.append((attempt, result.nodes_added, result.ids_added, nodes, recorded))
+    return spark.createDataFrame(
+        attempts, "attempt int, nodes_added long, ledger_added long, nodes_total long, ledger_total long"
+    )
+
+
+INGEST_RESTART_SQL = f"""
+WITH {BATCH_SQL}, embeddable AS (
+  SELECT * FROM papers WHERE regexp_matches(summary, '[A-Za-z]')
+), {NEW_WINDOWS_SQL}, c AS (
+  SELECT (SELECT count(*) FROM windows WHERE regexp_matches(text, '[A-Za-z]')) AS nodes,
+         (SELECT count(*) FROM embeddable) AS ids,
+         (SELECT count(*) FROM index_nodes) AS stored, (SELECT count(*) FROM processed_ledger) AS recorded
+)
+SELECT 1 AS attempt, nodes::BIGINT AS nodes_added, 0::BIGINT AS ledger_added,
+       (stored + nodes)::BIGINT AS nodes_total, recorded::BIGINT AS ledger_total FROM c
+UNION ALL
+SELECT 2, 0::BIGINT, ids::BIGINT, (stored + nodes)::BIGINT, (recorded + ids)::BIGINT FROM c
+"""
+
+
 def index_retry_set(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """New papers without embeddable text; they stay out of the ledger."""
     t = Tables(spark, folder)
@@ -277,28 +314,31 @@ SELECT arxiv_id, 'no_text' AS reason FROM papers WHERE NOT regexp_matches(summar
 
 
 def index_summary(spark: SparkSession, folder: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
-    """Counts of one index run: papers offered, indexed, failed, nodes written."""
+    """Counts of one index run: papers offered, indexed, failed, nodes written.
+
+    Nodes are the embeddable windows of papers that the index does not hold
+    yet, which is what the ingest appends.
+    """
     t = Tables(spark, folder)
     papers = IN.new_papers(_batch(t, run), t.ledger(), ["summary"])
+    embeddable = IN.indexable(papers)
+    missing = embeddable.join(IN.indexed_ids(t.index(), embeddable), "arxiv_id", "left_anti")
+    nodes = CH.word_windows(missing, "summary", keep=["arxiv_id"]).filter(X.has_ascii_letter("text"))
     ok = X.has_ascii_letter("summary")
-    tagged = papers.select(ok.alias("_ok"), F.size(X.words("summary")).alias("_n"))
-    return tagged.agg(
+    return papers.agg(
         F.count(F.lit(1)).cast("long").alias("total"),
-        F.count_if("_ok").cast("long").alias("indexed"),
-        (F.count(F.lit(1)) - F.count_if("_ok")).cast("long").alias("failed"),
-        F.coalesce(F.sum(F.when(F.col("_ok"), CH.window_count(F.col("_n")))), F.lit(0)).cast("long").alias("nodes"),
-    )
+        F.count_if(ok).cast("long").alias("indexed"),
+        F.count_if(~ok).cast("long").alias("failed"),
+    ).withColumn("nodes", nodes.agg(F.count(F.lit(1)).cast("long")).scalar())
 
 
 INDEX_SUMMARY_SQL = f"""
-WITH {BATCH_SQL}, w AS (
-  SELECT regexp_matches(summary, '[A-Za-z]') AS ok, len({_words_sql("summary")}) AS n FROM papers
-)
-SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE ok)::BIGINT AS indexed,
-       count(*) FILTER (WHERE NOT ok)::BIGINT AS failed,
-       coalesce(sum(CASE WHEN ok AND n > 0 THEN 1 + greatest(0, CAST(floor((n - 31) / 170) AS BIGINT)) END), 0)::BIGINT
-         AS nodes
-FROM w
+WITH {BATCH_SQL}, embeddable AS (
+  SELECT * FROM papers WHERE regexp_matches(summary, '[A-Za-z]')
+), {NEW_WINDOWS_SQL}
+SELECT (SELECT count(*) FROM papers)::BIGINT AS total, (SELECT count(*) FROM embeddable)::BIGINT AS indexed,
+       ((SELECT count(*) FROM papers) - (SELECT count(*) FROM embeddable))::BIGINT AS failed,
+       (SELECT count(*) FROM windows WHERE regexp_matches(text, '[A-Za-z]'))::BIGINT AS nodes
 """
 
 

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import contexts as CX
+from ..operators import monitoring as MO
 from ..operators import outputs as OU
 from ..operators import render as RD
 from ..operators import retrieval as R
 from ..operators import summarize as SU
 from ..operators import translation as TR
 from ..params import DISCLAIMERS, FILE_PREFIXES, FOOTER_LABELS
-from ..params import CHUNK_SIZE, CONTEXT_BUDGET_CHARS, MAP_PROMPT_TEMPLATE, MAP_REDUCE_K, REDUCE_PROMPT_TEMPLATE, REPORT_K_DAY
-from ..session import new_run_dir
+from ..params import CHUNK_SIZE, CONTEXT_BUDGET_CHARS, MAP_ITEM_SEPARATOR, MAP_PROMPT_TEMPLATE, MAP_REDUCE_K, REDUCE_PROMPT_TEMPLATE, REPORT_K_DAY
+from ..session import new_run_dir, write_once
 from ..sources import posts as PS
 from ..sources.tables import Tables
 from .retrieval_plans import QUERY_ID, REPORT_DAY, _SQ_L2
@@ -521,3 +522,87 @@ SELECT CAST(date_trunc('week', run_date) AS DATE) AS week_start, CAST(count(*) A
                   chr(10) || chr(10) ORDER BY run_date) AS document
 FROM d WHERE body IS NOT NULL AND body <> '' GROUP BY 1
 """
+
+
+def landed_map_summaries(ranked: DataFrame, nodes: DataFrame, answers: DataFrame) -> DataFrame:
+    """Every chunk of every report run with the landed answer to its context.
+
+    ``answered`` is false for a chunk without an answer or with a node that
+    ``nodes`` lacks. The newest non-null answer to a context counts, and chunks
+    with equal contexts share it.
+    """
+    stored = nodes.select("node_id", "metadata", "text", F.lit(True).alias("_stored"))
+    items = CX.assign_chunks(ranked).join(stored, "node_id", "left").withColumn("_item", CX.map_item())
+    chunks = items.groupBy("report_run_id", "chunk_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_nodes"),
+        F.bool_and(F.col("_stored").isNotNull()).alias("_whole"),
+        CX.ordered_join("rank", "_item", MAP_ITEM_SEPARATOR).alias("context"),
+    )
+    newest = answers.filter(F.col("answer").isNotNull()).groupBy("context").agg(
+        F.max(F.struct("answered_at", "answer_id", "answer")).alias("_newest")
+    )
+    return chunks.join(newest, "context", "left").select(
+        "report_run_id", "chunk_id", "n_nodes", F.col("_newest.answer").alias("summary"),
+        (F.col("_whole") & F.col("_newest").isNotNull()).alias("answered"),
+    )
+
+
+def map_summaries_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A model's landed map summaries of every stored report run that was answered in full.
+
+    All chunks, unanswered ones included, are written to the run folder first,
+    where failed runs can be looked up.
+    """
+    t = Tables(spark, folder)
+    chunks = write_once(landed_map_summaries(t.report_nodes(), t.index(), t.model_answers()), "map-answers")
+    complete = F.bool_and("answered").over(Window.partitionBy("report_run_id"))
+    return chunks.withColumn("_complete", complete).filter("_complete").select("report_run_id", "chunk_id", "n_nodes", "summary")
+
+
+MAP_SUMMARIES_MODEL_SQL = """
+WITH c AS (
+  SELECT r.report_run_id, CAST((r.rank - 1) // 20 AS INTEGER) AS chunk_id, CAST(count(*) AS INTEGER) AS n_nodes,
+         bool_and(n.node_id IS NOT NULL) AS whole,
+         string_agg('Paper [arXiv:' || coalesce(n.metadata.arxiv_id, 'UNKNOWN_ID') || ']:' || chr(10) || n.text,
+                    chr(10) || chr(10) || '---' || chr(10) || chr(10) ORDER BY r.rank) AS context
+  FROM report_nodes r LEFT JOIN index_nodes n ON n.node_id = r.node_id GROUP BY ALL
+), a AS (
+  SELECT context, answer FROM model_answers WHERE answer IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY context ORDER BY answered_at DESC, answer_id DESC) = 1
+), j AS (
+  SELECT c.*, a.answer AS summary FROM c LEFT JOIN a USING (context)
+)
+SELECT report_run_id, chunk_id, n_nodes, summary FROM j
+QUALIFY bool_and(whole AND summary IS NOT NULL) OVER (PARTITION BY report_run_id)
+"""
+
+
+def paper_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paper from feed to post: where it is known and the last stage it reached."""
+    t = Tables(spark, folder)
+    return MO.paper_trace(t.feed(), t.index(), t.ledger(), t.outputs())
+
+
+PAPER_TRACE_SQL = f"""
+WITH f AS (
+  SELECT split_part(entry_id_full, '/abs/', -1) AS arxiv_id, min(fetched_at) AS first_fetched, count(DISTINCT fetch_run_id) AS fetches
+  FROM feed_entries WHERE contains(entry_id_full, '/abs/') GROUP BY 1
+), i AS (
+  SELECT arxiv_id, count(*) AS nodes FROM index_nodes GROUP BY 1
+), c AS (
+  SELECT unnest(regexp_extract_all(text, '{CITE_RE}', 1)) AS arxiv_id, stage, report_run_id FROM llm_outputs
+), o AS (
+  SELECT arxiv_id, count(DISTINCT report_run_id) FILTER (WHERE stage = 'map') AS map_runs,
+         count(DISTINCT report_run_id) FILTER (WHERE stage = 'reduce') AS post_runs FROM c GROUP BY 1
+), ids AS (
+  SELECT arxiv_id FROM f UNION SELECT arxiv_id FROM i UNION SELECT entry_id FROM processed_ledger UNION SELECT arxiv_id FROM o
+), t AS (
+  SELECT arxiv_id, first_fetched, coalesce(fetches, 0)::BIGINT AS fetches, coalesce(nodes, 0)::BIGINT AS nodes,
+         arxiv_id IN (SELECT entry_id FROM processed_ledger) AS in_ledger,
+         coalesce(map_runs, 0)::BIGINT AS map_runs, coalesce(post_runs, 0)::BIGINT AS post_runs
+  FROM ids LEFT JOIN f USING (arxiv_id) LEFT JOIN i USING (arxiv_id) LEFT JOIN o USING (arxiv_id)
+)
+SELECT *, CASE WHEN post_runs > 0 THEN 'posted' WHEN map_runs > 0 THEN 'summarised' WHEN in_ledger THEN 'recorded'
+               WHEN nodes > 0 THEN 'indexed' ELSE 'fetched' END AS last_stage
+FROM t
+"""

@@ -99,3 +99,17 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", STR),
     ]
 )
+
+REPORT_NODES_SCHEMA = T.StructType(
+    [T.StructField("report_run_id", LONG), T.StructField("rank", INT), T.StructField("node_id", LONG)]
+)
+
+MODEL_ANSWERS_SCHEMA = T.StructType(
+    [
+        T.StructField("answer_id", LONG),
+        T.StructField("context", STR),
+        T.StructField("model", STR),
+        T.StructField("answered_at", TS),
+        T.StructField("answer", STR),
+    ]
+)

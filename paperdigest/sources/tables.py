@@ -125,3 +125,9 @@ class Tables:
 
     def glossary(self) -> DataFrame:
         return read_glossary(self.spark, self.path("glossary_terms"))
+
+    def report_nodes(self) -> DataFrame:
+        return read_declared(self.spark, self.path("report_nodes"), S.REPORT_NODES_SCHEMA)
+
+    def model_answers(self) -> DataFrame:
+        return read_declared(self.spark, self.path("model_answers"), S.MODEL_ANSWERS_SCHEMA)

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = (
-    "feed_entries", "fetch_runs", "processed_ledger", "index_nodes",
+    "feed_entries", "fetch_runs", "processed_ledger", "index_nodes", "report_nodes", "model_answers",
     "retrieval_queries", "llm_outputs", "glossary_terms",
 )
 

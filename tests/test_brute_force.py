@@ -105,7 +105,9 @@ def test_chunk_text_and_index_summary(spark, data_dir, scale):
     assert got == expect
 
     indexed = [a for a, r in papers.items() if any(c.isascii() and c.isalpha() for c in r["summary"])]
-    nodes = sum(len(B.windows(papers[a]["summary"])) for a in indexed)
+    stored = {r["arxiv_id"] for r in B.rows(folder, "index_nodes")}
+    windows = [" ".join(w) for a in indexed if a not in stored for w in B.windows(papers[a]["summary"])]
+    nodes = sum(any(c.isascii() and c.isalpha() for c in w) for w in windows)
     got = IP.index_summary(spark, folder).collect()[0]
     assert tuple(got) == (len(papers), len(indexed), len(papers) - len(indexed), nodes)
 
