@@ -3,8 +3,9 @@
 The ``tokenizers`` library splits a text at white space before it merges
 symbols, so the ids of a text are the ids of its words one after another.
 Corpus texts repeat their words, which makes this several times faster than
-encoding each text. Texts in which a word's ids could depend on its
-neighbours are encoded whole.
+encoding each text. Punctuation at a word's end is a piece of its own for such
+tokenizers, so it is cut off first and more words are alike. Texts in which a
+word's ids could depend on its neighbours are encoded whole.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ import pyarrow.compute as pc
 from paperdigest.llm.words import Words, split_words, words_of_lists
 
 _CUT = "\x00"
+#: Letters that some combining marks turn into one character only in lower case.
+_MIXED_CASE = r"[hjtwy][\x{300}-\x{36F}]"
+#: Marks cut off a word's end; an apostrophe is not among them because it can start a contraction.
+_END_MARKS = ".,;:!?*$%#&"
 #: Words handed to the library in one call; its result objects are far larger than the ids taken from them.
 _WORDS_PER_CALL = 10_000
 #: White space beyond ASCII next to ASCII white space: the tokenizer takes both as one run.
@@ -30,23 +35,39 @@ _MIXED_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\
 class WordEncoder:
     """Encodes texts with the tokenizer in ``path``; keeps the ids of at most ``keep`` words between calls."""
 
-    def __init__(self, path: str, keep: int = 250_000):
+    def __init__(self, path: str, keep: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+        self.drops_space = not self._ids(" ")
+        self.lowers = self._ids("A") == self._ids("a")
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str("ab" + _END_MARKS)
+        self.cuts_marks = [end for _, (_, end) in pieces] == [2, 2 + len(_END_MARKS)]
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.entangled = "|".join([*special, _CUT, _MIXED_SPACE])
+        self.entangled = "|".join([*special, _CUT, _MIXED_SPACE, *([_MIXED_CASE] if self.lowers else [])])
         self.keep = keep
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes: dict[str, int] = {"": 0}
         self.ids = np.zeros(0, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
+        self.ends = np.zeros(2, dtype=np.int64)
+
+    def _pieces(self, words: list[str]) -> list[str]:
+        """Each word as two pieces: what stands before the marks at its end, and those marks or nothing."""
+        pieces = []
+        for word in words:
+            head = word.rstrip(_END_MARKS) if self.cuts_marks else word
+            if len(head) == len(word) or not head[-1:].isalpha():
+                head = word
+            pieces += (head, word[len(head) :])
+        return pieces
 
     def _learn(self, words: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -67,20 +88,22 @@ class WordEncoder:
         if len(self.codes) > self.keep:
             self._forget()
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, self.entangled)
-        words = self._split(pc.if_else(whole, "", texts))
-        vocabulary = words.vocabulary.to_pylist()
-        new = [w for w in vocabulary if w not in self.codes]
+        folded = pc.ascii_lower(texts) if self.lowers else texts
+        whole = pc.match_substring_regex(folded, self.entangled)
+        words = self._split(pc.if_else(whole, "", folded))
+        pieces = self._pieces(words.vocabulary.to_pylist())
+        new = list({p for p in pieces if p not in self.codes})
         for at in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[at : at + _WORDS_PER_CALL])
-        codes = np.fromiter(map(self.codes.__getitem__, vocabulary), dtype=np.int64, count=len(vocabulary))[words.codes]
+        known = np.fromiter(map(self.codes.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        codes = known.reshape(-1, 2)[words.codes].ravel()
         starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         flat = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        cuts = ends[words.starts]
+        cuts = ends[2 * words.starts]
         found = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
         for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-            found[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+            found[i] = np.array(self._ids(texts[i].as_py()), dtype=np.uint32)
         return found
 
 
