@@ -1,9 +1,9 @@
 """Removal of repeated passages of several lines.
 
-A text is cut into chunks of lines at boundaries that depend only on the two
-lines around them, so that a passage is cut alike wherever it stands. A chunk
-of two lines or more is kept in the first document that holds it and removed
-from all others, after its bytes were compared.
+A passage of several lines is repeated exactly where each two neighbouring
+lines of it are. So every pair of neighbouring lines is looked up by itself, and
+the lines of all repeated pairs together are the repeated passages in full,
+whatever stands around them and however short they are.
 """
 
 from __future__ import annotations
@@ -13,50 +13,50 @@ from pyspark.sql import functions as F
 
 from paperdigest.llm.tables import let, stage
 
-#: A boundary follows one line in so many, on average.
-MEAN_LINES = 3
 
+def text_lines(text: Column) -> Column:
+    """The lines of a text, each with the blank lines after it; joined with newlines they give the text back.
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text as an array of strings; joined with newlines they give the text back."""
-
-    def starts(hashes: Column) -> Column:
-        opens = lambda i: (i == 1) | (F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(MEAN_LINES)) == 0)
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), opens)
+    Only the first can be blank, when the text begins with blank lines.
+    """
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
-    def cut(lines: Column, first: Column) -> Column:
-        return F.transform(first, lambda a, i: F.array_join(F.slice(lines, a, F.coalesce(F.get(first, i + 1), F.size(lines) + 1) - a), "\n"))
 
-    hashes = lambda lines: F.transform(lines, lambda line: F.xxhash64(line))
-    return let(F.split(text, "\n"), lambda lines: let(let(hashes(lines), starts), lambda first: cut(lines, first)))
+def line_pairs(text: Column) -> Column:
+    """For each line of a text, 128 bits of the SHA-256 of it, the next line and what is between; null where there is no pair."""
 
+    def key(line: Column, following: Column) -> Column:
+        pair = F.concat(line, F.lit("\n"), F.substring_index(following, "\n", 1))
+        return F.when(line.rlike(r"\S"), F.substring(F.unhex(F.sha2(pair, 256)), 1, 16))
 
-def several_lines(chunk: Column) -> Column:
-    """Does the chunk hold text on two lines or more?"""
-    return chunk.rlike(r"\S\s*\n\s*\S")
+    return let(text_lines(text), lambda lines: F.zip_with(lines, F.slice(lines, F.lit(2), F.size(lines)), key))
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated multi-line chunks cut from the texts; all rows and columns stay.
-
-    A chunk stays in the document with the smallest id, where its first
-    occurrence stays. A text of repeated chunks only becomes empty; null stays
-    null. Rows that share an id count as one document; rows without an id keep
-    what other documents hold too.
+    """``docs`` without repeated passages of two lines or more; all rows and columns stay.
+
+    A passage stays where it stands first: in the document with the smallest id
+    and there at its first place. Blank lines do not count as lines, but must be
+    alike inside a passage. Passages are looked for in the texts as given, so
+    that the first place of every line stays. A text of repeated passages only
+    becomes empty; null stays null. Rows that share an id count as one document,
+    equal ones as one row; rows without an id keep what other documents hold too.
     """
-    chunks = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("_doc"), F.explode(F.filter(F.array_distinct(line_chunks(F.col(text_col))), several_lines)).alias("_chunk")
-    )
-    held = chunks.groupBy("_chunk").agg(F.min("_doc").alias("_owner"), F.max("_doc").alias("_last"))
-    shared = stage(held.filter("_owner < _last").select(F.xxhash64("_chunk").alias("_key"), "_chunk", "_owner"), "shared-chunks")
-    places = stage(chunks.select("_doc", F.xxhash64("_chunk").alias("_key")), "chunk-places")
-    repeated = places.join(shared, "_key").filter("_owner < _doc")
-    by_doc = stage(repeated.groupBy("_doc").agg(F.collect_set(F.concat(F.lit("|"), "_chunk")).alias("_repeated")), "repeated-chunks")
-
-    # A mark makes each chunk that must stay unlike all others; array_except then drops the
-    # repeated ones and all but the first of equal ones.
-    marked = F.transform(line_chunks(F.col(text_col)), lambda c, i: F.concat(F.when(several_lines(c), "").otherwise(i.cast("string")), F.lit("|"), c))
-    left = F.array_except(marked, F.coalesce("_repeated", F.array().cast("array<string>")))
-    clean = F.array_join(F.transform(left, lambda c: F.regexp_replace(c, r"^\d*\|", "")), "\n")
-    joined = docs.join(by_doc, F.col(id_col) == F.col("_doc"), "left")
-    return joined.withColumn(text_col, clean).select(*docs.columns)
+    row = F.xxhash64(text_col)
+    pairs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_doc"), row.alias("_row"), F.posexplode(line_pairs(F.col(text_col))).alias("_at", "_pair"))
+    places = stage(pairs.filter("_pair IS NOT NULL"), "line-pairs")
+    held = places.groupBy("_pair").agg(F.min(F.struct("_doc", "_row", "_at")).alias("_first"), F.count("*").alias("_n"))
+    shared = stage(held.filter("_n > 1").select("_pair", "_first"), "shared-line-pairs")
+    # Within one text, a pair that overlaps its first place is no second copy.
+    later = "struct(_doc, _row) > struct(_first._doc, _first._row) OR (_doc = _first._doc AND _row = _first._row AND _at > _first._at + 1)"
+    repeated = places.join(shared, "_pair").filter(later)
+    by_row = stage(repeated.groupBy("_doc", "_row").agg(F.collect_set("_at").alias("_repeated")), "repeated-line-pairs")
+
+    def left(lines: Column) -> Column:
+        gone = F.concat("_repeated", F.transform("_repeated", lambda i: i + 1))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    clean = F.regexp_replace(let(text_lines(F.col(text_col)), left), r"\A\s+\z", "")
+    joined = docs.join(by_row, (F.col(id_col) == F.col("_doc")) & (row == F.col("_row")), "left")
+    return joined.withColumn(text_col, F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)

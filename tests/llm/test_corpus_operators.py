@@ -107,6 +107,41 @@ def test_line_chunks_keep_the_first_copy(spark):
     assert len(out[1]) < len(passage) / 2 and "own line" in out[1] and "last line" in out[1]
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    chance = random.Random(5)
+    own = iter(range(10**6))
+    passages = [[" ".join(words(100 * n + k, 5)) for k in range(n)] for n in range(2, 7)]
+    texts = []
+    for _ in range(60):
+        parts = [chance.choice(passages) if chance.random() < 0.5 else [f"own line {next(own)}"] for _ in range(chance.randint(1, 5))]
+        texts.append("\n".join(line + "\n" * (chance.random() < 0.1) for part in parts for line in part))
+    texts += ["a\na\na", "a\na\na\na\na", texts[0], f"\n\n{texts[0]}\n\n", None, "", "own line 0", "\n \n"]
+    first, expected = {}, {}
+    for i, text in enumerate(texts):
+        lines = re.split(r"\n(?=[^\S\n]*\S)", text or "")
+        gone = set()
+        for at in range(len(lines) - 1):
+            if lines[at].strip():
+                doc, place = first.setdefault((lines[at], lines[at + 1].split("\n")[0]), (i, at))
+                if doc < i or place + 1 < at:
+                    gone |= {at, at + 1}
+        left = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        expected[i] = text if not gone else left if left.strip() else ""
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(table(spark, texts)).collect()} == expected
+    assert expected[62] == expected[63] == ""
+
+
+def test_short_repeated_passages_go_wherever_they_stand(spark):
+    texts, expected = [], {}
+    for n in range(2, 7):
+        for k in range(10):
+            passage = "\n".join(f"passage {n} {k} {i}" for i in range(n))
+            around = [f"{side} {n} {k}" for side in ("before", "after", "above", "below")]
+            texts += ["\n".join([around[0], passage, around[1]]), "\n".join([around[2], passage, around[3]])]
+            expected |= {len(texts) - 2: texts[-2], len(texts) - 1: "\n".join(around[2:])}
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(table(spark, texts)).collect()} == expected
+
+
 def test_benchmark_passages(spark):
     item, short = words(7, 30), ["quick", "Zebra"]
     items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short)), (9, None), (10, " ".join(item))], "item_id long, text string")
