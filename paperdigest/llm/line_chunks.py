@@ -58,5 +58,5 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
     clean = F.regexp_replace(let(text_lines(F.col(text_col)), left), r"\A\s+\z", "")
-    joined = docs.join(by_row, (F.col(id_col) == F.col("_doc")) & (row == F.col("_row")), "left")
+    joined = docs.join(by_row.hint("merge"), (F.col(id_col) == F.col("_doc")) & (row == F.col("_row")), "left")
     return joined.withColumn(text_col, F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)
