@@ -34,8 +34,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    return _without(docs, near_duplicate_groups(docs).filter("component_id < doc_id"))
+    """Keep the first document of each group whose word shingles overlap by 80% or more."""
+    return _without(docs, near_duplicate_groups(docs, percent=80).filter("component_id < doc_id"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ concentration. Texts that agree in a whole band of coordinates are candidates,
 and each link is confirmed on the full shingle sets.
 
 With 26 bands of 5 coordinates a pair at similarity 0.85 is missed with a
-probability of 2 in 10 million.
+probability of 2 in 10 million, one at 0.8 with 3 in 100,000.
 """
 
 from __future__ import annotations

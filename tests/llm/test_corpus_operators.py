@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from paperdigest.llm.decontaminate import find_benchmark_passages
 from paperdigest.llm.licenses import scan_licenses
 from paperdigest.llm.line_chunks import remove_repeated_chunks
@@ -179,6 +180,13 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert {tuple(r) for r in rows} == {(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_pipeline_drops_near_copies_from_80_percent_on(spark):
+    base = words(11, 55)
+    near, far = base[:27] + ["other"] + base[28:], words(12, 45)
+    texts = [" ".join(t) for t in (base, near, far, far[:22] + ["other"] + far[23:])]  # 46 of 56 and 36 of 46 shingles shared
+    assert {r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, table(spark, texts), "").collect()} == {0, 2, 3}
+
+
 def test_licences(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
