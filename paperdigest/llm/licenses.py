@@ -1,9 +1,9 @@
 """Licence notices in texts, recognised sentence by sentence.
 
-Each sentence is reduced to its words and looked up among the known licence
-sentences; a licence is found where its sentences follow one another in order.
-Longer rules are tried first and use up their sentences, so that a part of one
-licence is not reported as another.
+A text is reduced to its words, sentence ends and line breaks, and searched for
+known licence sentences; a licence is found where its sentences follow one
+another in order. Longer rules are tried first and use up their sentences, so
+that a part of one licence is not reported as another.
 """
 
 from __future__ import annotations
@@ -11,70 +11,127 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences in words only, and their identifiers.
+# In all patterns a space stands for the gap between two words, a line break included, and \f for a sentence end.
+_LICENCE = "(?: licen[sc]e)?"
+_VERSION = r"(?: )?(?:v(?:ersion)?\f?(?: )?)?"
+_LATER = " or(?: at your option)?(?: any)? later(?: version)?"
+_VERBS = "(?:licen[sc]ed|released|distributed|published|available|provided)"
+#: What stands before "is licensed under"; a denial or a condition is no notice.
+_SUBJECT = "(?:(?!(?:if|no|none|not|neither|never|nothing|whether|unless(?! otherwise)) )[a-z0-9]+ ){1,8}?(?:is|are) (?:also |hereby |made )?"
+_OPENING = (
+    rf"(?:(?:{_SUBJECT}|copyright (?:[a-z0-9]+\f? ){{1,10}}?)?{_VERBS} under |{_SUBJECT}subject to |(?:spdx )?licen[sc]e(?: identifier)?\f? )"
+    "(?:the terms(?: and conditions)? of )?(?:the |an? )?"
+)
+_CLOSING = "(?: (?:see|https?|copyright|c|cc|(?:the )?licen[sc]e)(?: [a-z0-9]+){0,20}?)??"
+
+#: Names of licences as notices give them, by SPDX identifier.
+NAMES = {
+    "MIT": f"(?:mit|expat){_LICENCE}",
+    "ISC": f"isc{_LICENCE}",
+    "Apache-2.0": f"apache(?: software)?{_LICENCE}{_VERSION}2(?: 0)?{_LICENCE}",
+    "BSD-2-Clause": f"(?:(?:2|two) clause bsd|bsd (?:2|two) clause(?: simplified)?|simplified bsd){_LICENCE}",
+    "BSD-3-Clause": f"(?:(?:3|three) clause bsd|bsd (?:3|three) clause(?: new or revised| new| revised)?|(?:new|revised|modified) bsd){_LICENCE}",
+    "MPL-2.0": f"(?:mozilla public licen[sc]e|mpl)(?: mpl)?{_VERSION}2(?: 0)?{_LICENCE}",
+    "CC0-1.0": f"(?:creative commons )?(?:cc0|zero){_VERSION}1 0(?: universal)?{_LICENCE}",
+}
+#: Sentences of licence texts.
 SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-condition",
-    "licensed under the apache license version 2 0": "apache-2-notice",
-    "licensed under the apache license version 2 0 the license": "apache-2-notice",
-    "you may not use this file except in compliance with the license": "apache-2-compliance",
-    "you may obtain a copy of the license at": "apache-2-copy",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-grant",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement",
-    "licensed under cc by 4 0": "cc-by-4-notice",
-    "licensed under cc by sa 4 0": "cc-by-sa-4-notice",
-    "licensed under cc by nc 4 0": "cc-by-nc-4-notice",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "apache-2-compliance": "you may not use this file except in compliance with the license",
+    "apache-2-copy": "you may obtain a copy of the license at(?: https? www apache org licenses license 2 0)?",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-endorsement": "neither the name of (?:[a-z0-9]+ ){1,12}?nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
 }
 #: Licences by the sentences that must follow one another.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-notice", "apache-2-compliance", "apache-2-copy"]),
-    ("Apache-2.0", ["apache-2-notice"]),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("MIT", ["mit-notice"]),
-    ("GPL-3.0-or-later", ["gpl-3-grant"]),
-    ("GPL-3.0-only", ["gpl-3-notice"]),
-    ("CC-BY-4.0", ["cc-by-4-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
+    ("ISC", ["isc-grant"]),
 ]
 
 
-def plain_sentences(text: Column) -> Column:
-    """Sentences of a text as lower-case words with single spaces.
+def _add_gnu_licences() -> None:
+    for short, kind, versions in (("gpl", "", ("2.0", "3.0")), ("lgpl", "(?:lesser|library) ", ("2.0", "2.1", "3.0")), ("agpl", "affero ", ("3.0",))):
+        full = f"{kind}general public licen[sc]e"
+        for version in versions:
+            number = version.replace(".0", "(?: 0)?").replace(".", " ")
+            for which, end in (("or-later", _LATER), ("only", "(?: only)?")):
+                name = f"{short.upper()}-{version}-{which}"
+                NAMES[name] = f"(?:(?:gnu )?(?:{full}|{short})(?: {short})?{_VERSION}{number}{end}|version {number}{end} of the gnu {full}){_LICENCE}"
+                grant = f"{short}-{version.removesuffix('.0')}{'-only' * (which == 'only')}-grant"
+                SENTENCES[grant] = (
+                    "(?:this [a-z0-9]+ is free software )?you can redistribute it and or modify it under the terms of the gnu "
+                    rf"{full} as published by the free software foundation\f? (?:either )?version {number} of the licen[sc]e{end}"
+                )
+                RULES.append((name, [grant]))
+
+
+def _add_creative_commons() -> None:
+    words = {"by": "(?:by|attribution)", "nc": "(?:nc|non(?: )?commercial)", "sa": "(?:sa|share(?: )?alike)", "nd": "(?:nd|no(?: )?deriv(?:ative|atives|s)(?: works)?)"}
+    for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"):
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+            terms = " ".join(words[w] for w in kind.split("-"))
+            place = "(?: international| unported| generic| united states)?(?: public)?"
+            NAMES[f"CC-{kind.upper()}-{version}"] = f"(?:cc|creative commons) {terms}{_VERSION}{version.replace('.', ' ')}{place}{_LICENCE}"
+
+
+_add_gnu_licences()
+_add_creative_commons()
+
+
+def notice_id(name: str) -> str:
+    """The identifier of the sentence that puts a text under the licence: ``mit-notice``, ``gpl-3-notice``, ``gpl-3-or-later-notice``."""
+    return name.lower().replace(".0", "").removesuffix("-only") + "-notice"
+
+
+RULES += [(name, [notice_id(name)]) for name in NAMES]
+
+
+def _spaced(pattern: str) -> str:
+    return pattern.replace(" ", r"[\x20\n]{1,3}")
+
+
+def licence_sentences(text: Column) -> Column:
+    """Identifiers of the known licence sentences in a text, in order.
 
-    A sentence ends at ``.``, ``!``, ``?``, ``:`` or ``;`` before white space or at the end, and at an
-    empty line; other line breaks are taken as wrapped lines.
+    A sentence begins at the start of a line or after a sentence end, and ends
+    at the end of a line or at a sentence end; in between it may be wrapped.
+    Sentence ends are ``.``, ``!``, ``?``, ``:`` and ``;`` before white space,
+    and lines without letters and digits.
     """
-    sentences = F.split(F.coalesce(text, F.lit("")), r"[.!?:;]+(?:\s+|$)|\n\s*\n")
-    return F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    plain = F.regexp_replace(F.lower(text), r"(?<=[0-9])\+", " or later ")  # GPLv2+
+    plain = F.regexp_replace(plain, r"""[.!?:;]["')\]]{0,3}(?=\s|\z)|\n[^a-z0-9]*\n""", "\f ")
+    plain = F.regexp_replace(plain, r"[^a-z0-9\n\f]+", " ")
+    notices = f"{_OPENING}(?:{'|'.join(NAMES.values())}){_CLOSING}"
+    start, end = r"(?:\A|\f|(?<!\b(?:not|never|not be|no longer)\x20?)\n)[\x20\n]{0,3}", r"(?=\x20?(?:[\n\f]|\z))"
+    found = F.regexp_extract_all(plain, F.lit(f"{start}({_spaced('|'.join([notices, *SENTENCES.values()]))}){end}"), F.lit(1))
+    known = {notice_id(name): f"{_OPENING}(?:{pattern}){_CLOSING}" for name, pattern in NAMES.items()} | SENTENCES
+    return F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(rf"\A(?:{_spaced(p)})\z"), F.lit(i)) for i, p in known.items())))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licences that each text names, sorted, and its known licence sentences in order.
 
-    Texts without any, null and empty ones have two empty arrays. Repeated rows
-    are scanned each.
+    A notice counts with the name and version of one licence. Texts without any,
+    null and empty ones have two empty arrays. Repeated rows are scanned each.
     """
-    known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
     # Only a text with one of these words can hold a known sentence.
-    hint = F.lower(text_col).rlike("licen[sc]e|copyright|redistribut|permission")
-    sentences = F.when(hint, plain_sentences(F.col(text_col))).otherwise(F.array().cast("array<string>"))
-    ids = F.filter(F.transform(sentences, lambda s: F.element_at(known, s)), lambda i: i.isNotNull())
-    found = docs.select(F.col(id_col), ids.alias("sentences"))
+    hint = F.lower(text_col).rlike(rf"licen[sc]e|redistribut|permission|{_VERBS}\W+under|subject\W+to")
+    none = F.array().cast("array<string>")
+    found = docs.select(F.col(id_col), F.when(hint, licence_sentences(F.col(text_col))).otherwise(none).alias("sentences"))
 
     rest = F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "")
     rules = F.array(*(F.struct(F.lit(n).alias("name"), F.lit("".join(f"<{s}>" for s in ids_)).alias("part")) for n, ids_ in RULES))
-    start = F.struct(rest.alias("rest"), F.array().cast("array<string>").alias("names"))
+    start = F.struct(rest.alias("rest"), none.alias("names"))
     names = F.aggregate(rules, start, lambda state, rule: F.struct(
         F.replace(state["rest"], rule["part"], F.lit("|")).alias("rest"),
         F.when(F.contains(state["rest"], rule["part"]), F.array_append(state["names"], rule["name"])).otherwise(state["names"]).alias("names"),
     ), lambda state: state["names"])
-    return found.select(id_col, F.array_sort(F.array_distinct(names)).alias("licenses"), "sentences")
+    licenses = F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(names))).otherwise(none)
+    return found.select(id_col, licenses.alias("licenses"), "sentences")

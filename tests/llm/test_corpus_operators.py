@@ -197,6 +197,34 @@ def test_licences(spark):
     assert rows == {0: ["BSD-2-Clause", "MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: []}
 
 
+def test_licence_notices_as_they_are_written(spark):
+    gnu = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    notices = {
+        "keit keit\nLicensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "no end\nReleased under the MIT\nLicense\nno end either": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": ["MIT"],
+        "Copyright 2020 A. Writer, licensed under the MIT License\nReleased under the ISC License": ["ISC", "MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": ["GPL-2.0-or-later"],
+        "## License\n\nBSD 3-Clause\n": ["BSD-3-Clause"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "Foo is released under the GPLv2+.": ["GPL-2.0-or-later"],
+        gnu.format(":", "", ",", "3"): ["GPL-3.0-or-later"],
+        gnu.format(";", "", ";", "2"): ["GPL-2.0-or-later"],
+        gnu.format(";", "Lesser ", ";", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format(":", "Affero ", ",", "3"): ["AGPL-3.0-or-later"],
+        " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"],
+        ' * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in compliance with the License.': ["Apache-2.0"],
+        "This project is not licensed under the MIT License.": [],
+        "This project is not\nlicensed under the MIT License.": [],
+        "Nobody knows whether it is licensed under the MIT License.": [],
+        "!" * 50_000 + "a license" + "\n" * 50_000 + "b " * 50_000: [],
+    }
+    rows = {r["doc_id"]: r["licenses"] for r in scan_licenses(table(spark, notices)).collect()}
+    assert [rows[i] for i in range(len(notices))] == list(notices.values())
+
+
 def test_url_filter(spark):
     urls = [f"https://good{i}.example.net/en/garden-{i}" for i in range(20)] + [f"http://bad{i}.net/casino-win-{i}" for i in range(20)]
     odd = ["http://new.org/garden-77", "http://new.org/casino-win-77", None, "no scheme", "HTTP://WWW.Example.NET/en/x?q#f", "http://net"]
