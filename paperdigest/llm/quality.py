@@ -4,7 +4,8 @@ A text's histogram of character classes and its histogram of common words are
 compared with the average histograms of each language by the Jensen-Shannon
 distance (0 for equal, 1 for disjoint). Menus, symbol noise and shouting lie
 far from every language. Histograms of short texts are mostly chance, so the
-distances only count from a minimum number of words on.
+distances only count from a minimum number of words on, and only for languages
+whose common words are known.
 """
 
 from __future__ import annotations
@@ -147,11 +148,11 @@ def judge_quality(
 
     ``base_failed``: fewer than 10 words, or over 20% of the words in 5-word
     runs that repeat. ``kept``: the base rules hold and the text is shorter than
-    ``min_words`` or near enough to some language in both histograms. The
-    distances are null for texts that are too short or when no text can serve
-    as a reference. A null text has no words and fails; a null or unknown
-    language only keeps a text out of the references. Repeated rows are judged
-    each.
+    ``min_words``, in a language without common words here, or near enough to
+    some language in both histograms. The distances are null where they do not
+    count and when no text can serve as a reference. A null text has no words
+    and fails; a text of null language is compared, but is no reference.
+    Repeated rows are judged each.
     """
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     features = stage(
@@ -161,14 +162,15 @@ def judge_quality(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            long = pc.greater_equal(batch.column("n_words"), min_words).to_numpy(zero_copy_only=False)
+            known = pc.is_in(batch.column(lang_col), pa.array([*COMMON_WORDS, None], batch.column(lang_col).type))
+            compared = pc.and_(known, pc.greater_equal(batch.column("n_words"), min_words)).to_numpy(zero_copy_only=False)
             kept = ~batch.column("base_failed").to_numpy(zero_copy_only=False)
             for name, limit, out in (("char_counts", max_char_distance, "char_distance"), ("common_counts", max_word_distance, "word_distance")):
                 nearest = np.full(batch.num_rows, np.nan)
                 if len(references[name]) and batch.num_rows:
                     counts = batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1)
                     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-                    nearest = np.where(long, np.min([js_distance(shares, r) for r in references[name]], axis=0), np.nan)
+                    nearest = np.where(compared, np.min([js_distance(shares, r) for r in references[name]], axis=0), np.nan)
                 kept &= ~(nearest > limit)
                 batch = batch.append_column(out, pa.array(nearest, from_pandas=True))
             yield batch.append_column("kept", pa.array(kept)).drop_columns([lang_col, "char_counts", "common_counts"])

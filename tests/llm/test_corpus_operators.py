@@ -100,6 +100,16 @@ def test_quality_rules(spark):
     assert rows[13]["n_repeat_words"] == 200 and rows[14]["n_dup_lines"] == 2 and rows[15]["n_words"] == 0
 
 
+def test_quality_rules_keep_clean_texts_of_other_languages(spark):
+    common = "the of and to in is that for it was with by".split()
+    clean = [(i, " ".join(w for pair in zip(words(i, 150), common * 13) for w in pair), "en") for i in range(5)]
+    letters = str.maketrans("abdegiklmnoprstuv", "абдегиклмнопрстув")
+    russian, menu = " ".join(words(50, 200)).translate(letters), " | ".join(words(99, 200))
+    odd = [(5, russian, "ru"), (6, "и снова " * 100, "ru"), (7, menu, None), (8, menu, "en")]
+    rows = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(clean + odd, "doc_id long, text string, lang string")).collect()}
+    assert rows == dict.fromkeys(range(6), True) | dict.fromkeys((6, 7, 8), False)
+
+
 def test_line_chunks_keep_the_first_copy(spark):
     passage = "\n".join(" ".join(words(s, 8)) for s in range(40))
     texts = [passage, f"own line\n{passage}\nlast line", None, "", "single", "single"]
