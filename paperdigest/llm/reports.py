@@ -13,13 +13,18 @@ from paperdigest.llm.line_chunks import remove_repeated_chunks
 from paperdigest.llm.near_duplicates import near_duplicate_groups
 from paperdigest.llm.packing import pack_documents
 from paperdigest.llm.quality import judge_quality
+from paperdigest.llm.quality_classifier import fit_classifier, score_documents
 from paperdigest.llm.repeats import digest_words, find_repeats
 from paperdigest.llm.tables import read_table
+from paperdigest.llm.token_alignment import align_tokenizers
 from paperdigest.llm.token_counts import count_tokens
 from paperdigest.llm.token_files import read_token_files, token_positions, write_token_files
 from paperdigest.llm.url_filter import filter_urls
 from paperdigest.session import new_run_dir
 
+#: Part of the labelled documents that the classifier never learns from, and the score from which a text counts as good.
+HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
+GOOD_FROM = 0.3
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -87,3 +92,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL filter on every page."""
     return filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    machine = fit_classifier(documents, labels.filter(f"NOT {HELD_OUT}"), "quality", metadata=("n_chars",))
+    scored = score_documents(documents, machine, metadata=("n_chars",))
+    return scored.select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer fit each other in every document."""
+    return align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
