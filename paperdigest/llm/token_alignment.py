@@ -236,7 +236,8 @@ def align_tokenizers(docs: DataFrame, ranks_path: str, pieces_path: str, id_col:
     scores = stage(lists.groupBy("pair").agg(F.sum("n_links").alias("score")).withColumn("piece", F.col("pair").bitwiseAND(0xFFFFFFFF)), "pair-scores")
     highest = scores.groupBy("piece").agg(F.max("score").alias("highest"))
     scores = stage(scores.join(highest, "piece").select("pair", "score", (F.col("score") == F.col("highest")).cast("long").alias("best")), "pair-scores")
-    scored = lists.select("pair", "block", "words", "planes").join(scores, "pair").repartition("block").sortWithinPartitions("block")
+    # Merged at every size: the scores have no bound that would let each task hold them all.
+    scored = lists.select("pair", "block", "words", "planes").join(scores.hint("merge"), "pair").repartition("block").sortWithinPartitions("block")
     sums = _sums_by_document(scored).groupBy("block", "place").agg(F.sum("score").alias("count_sum"), F.sum("best").alias("n_best"))
     found = rows.filter("pair IS NULL").join(sums, ["block", "place"], "left")
     return found.select(
