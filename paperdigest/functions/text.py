@@ -27,12 +27,12 @@ def short_id(entry_id_full: str | Column = "entry_id_full") -> Column:
 
 def base_id(arxiv_id: str | Column = "arxiv_id") -> Column:
     """Short id without a trailing 'v' + digits."""
-    return F.regexp_replace(col_(arxiv_id), r"v[0-9]+$", "")
+    return F.regexp_replace(col_(arxiv_id), r"v[0-9]+\z", "")
 
 
 def version(arxiv_id: str | Column = "arxiv_id") -> Column:
     """The digits of a trailing 'v' + digits as an integer, null if absent."""
-    digits = F.regexp_extract(col_(arxiv_id), r"v([0-9]+)$", 1)
+    digits = F.regexp_extract(col_(arxiv_id), r"v([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
@@ -118,3 +118,14 @@ def sorted_distinct(arr: Column) -> Column:
 def time_text(column: str) -> Column:
     """A time without zone as 'yyyy-MM-dd HH:mm:ss', whatever the session's time zone."""
     return F.substring(F.col(column).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def utc_micros(column: str | Column) -> Column:
+    """Microseconds since 1970 of a time without zone, read as UTC whatever the session's time zone."""
+    return F.unix_micros(F.concat(col_(column).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp"))
+
+
+def from_utc_micros(column: str | Column) -> Column:
+    """The time without zone that :func:`utc_micros` gives back."""
+    seconds = (col_(column).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

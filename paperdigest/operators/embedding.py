@@ -68,3 +68,10 @@ def embed_with_model(
             yield pdf
 
     return df.mapInPandas(run, out_schema)
+
+
+def embed_text(df: DataFrame, text_col: str, out_col: str, model_factory: Callable[[], EmbedModel] | None = None) -> DataFrame:
+    """Add ``out_col`` with the given model, or the hashed default without one; rows that fail have a null vector."""
+    if model_factory is None:
+        return embed_hash(df, text_col, out_col)
+    return embed_with_model(df, model_factory, text_col, out_col).drop("embed_error")

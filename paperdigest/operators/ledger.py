@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..params import RunParams
 
 # ISO local date-time with an optional fraction of up to 6 digits.
-ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def with_parsed_times(ledger: DataFrame) -> DataFrame:

@@ -108,6 +108,50 @@ def source_reconciliation(feed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def run_pairs(runs: DataFrame) -> DataFrame:
+    """Every two runs of one calendar day and window length: ``run_a`` (the lower id) and ``run_b``."""
+    keyed = runs.select("run_id", F.to_date("started_at").alias("run_day"), "days_ago")
+    other = keyed.withColumnRenamed("run_id", "run_b")
+    return keyed.join(other, ["run_day", "days_ago"]).select(F.col("run_id").alias("run_a"), "run_b").filter("run_a < run_b")
+
+
+def feed_diff(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """How two fetches of the same window differ, entry by entry.
+
+    ``only_a`` and ``only_b`` count the rows that are left of an entry after equal
+    rows of both runs are struck out against each other, copies included;
+    ``changed`` names the columns in which the runs hold different values. Run id
+    and fetch time are not compared. Entries that are equal in both runs are left
+    out; rows without an entry URL count as one entry.
+
+    Rows are reduced to digests beside the scan, and equal rows to one with a
+    count, so no text is shuffled and copies do not pile up.
+    """
+    columns = sorted(set(feed.columns) - {"fetch_run_id", "fetched_at"})
+    values = F.array(*(row_digest([c]) for c in columns))
+    rows = feed.select("fetch_run_id", "entry_id_full", values.alias("_values")).groupBy("fetch_run_id", "entry_id_full", "_values").agg(F.count("*").alias("_n"))
+    pairs = run_pairs(runs)
+    sides = pairs.select("*", F.explode(F.array("run_a", "run_b")).alias("fetch_run_id"))
+    n_in = {side: F.sum(F.when(F.col("fetch_run_id") == F.col(side), F.col("_n")).otherwise(0)) for side in ("run_a", "run_b")}
+    entry = ["run_a", "run_b", "entry_id_full"]
+    met = rows.join(sides, "fetch_run_id").groupBy(*entry, "_values").agg(n_in["run_a"].alias("_a"), n_in["run_b"].alias("_b"))
+
+    counts = met.groupBy(*entry).agg(
+        F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).alias("only_a"), F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).alias("only_b"),
+        F.bool_or(F.col("_a") > 0).alias("_in_a"), F.bool_or(F.col("_b") > 0).alias("_in_b"),
+    ).filter("only_a + only_b > 0")
+    # A column has changed when one of its values is in one run only; equal rows cannot show that by themselves.
+    cells = met.select(*entry, "_a", "_b", F.posexplode("_values").alias("_column", "_value")).groupBy(*entry, "_column", "_value").agg(
+        F.bool_or(F.col("_a") > 0).alias("_in_a"), F.bool_or(F.col("_b") > 0).alias("_in_b")
+    )
+    name = F.get(F.array(*map(F.lit, columns)), F.col("_column"))
+    changed = cells.filter("_in_a != _in_b").groupBy(*(F.col(c).alias(f"_{c}") for c in entry)).agg(F.array_sort(F.collect_set(name)).alias("_changed"))
+    same = (F.col("run_a") == F.col("_run_a")) & (F.col("run_b") == F.col("_run_b")) & F.col("entry_id_full").eqNullSafe(F.col("_entry_id_full"))
+    none = F.array().cast("array<string>")
+    found = counts.join(changed, same, "left").withColumn("changed", F.when(F.col("_in_a") & F.col("_in_b"), F.coalesce("_changed", none)).otherwise(none))
+    return found.select(*entry, "only_a", "only_b", "changed")
+
+
 def index_duplicates(index: DataFrame) -> DataFrame:
     """(arxiv_id, chunk_no) pairs stored more than once, with copy count and text equality.
 

@@ -22,13 +22,6 @@ from ..session import write_once
 from .contexts import ordered_join
 
 
-def chunk_centroids(chunked: DataFrame, keys: list[str], dim: int = EMBED_DIM) -> DataFrame:
-    """Element-wise mean vector of each chunk (64-bit floats), as ``centroid``."""
-    means = [F.avg(F.col("vector").getItem(i).cast("double")).alias(f"_m{i}") for i in range(dim)]
-    agg = chunked.groupBy(*keys).agg(*means)
-    return agg.select(*keys, F.array(*[F.col(f"_m{i}") for i in range(dim)]).alias("centroid"))
-
-
 def representatives(chunked: DataFrame, n: int = 3, keys: list[str] | None = None) -> DataFrame:
     """Per chunk the ``n`` nodes nearest its centroid, with a cited line each.
 

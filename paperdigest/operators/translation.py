@@ -83,6 +83,65 @@ def translate_glossary(texts: DataFrame, glossary: DataFrame, lang: str = TARGET
     return joined.select(key, F.lit(lang).alias("lang"), translate_tokens_expr(F.col(text_col), F.col("_known"), strip).alias("text"))
 
 
+def glossary_entries(phrases: DataFrame, glossary: DataFrame, lang: str = TARGET_LANG) -> DataFrame:
+    """(entry, translation) of all phrases and words of one language; a phrase goes before an equal word.
+
+    A phrase is one or more words with single spaces between them; others can
+    never be met in a text and are left out.
+    """
+    known = phrases.filter((F.col("lang") == lang) & ~F.col("phrase").rlike(r"^ | \z|  |\n") & (F.col("phrase") != ""))
+    words = glossary.filter((F.col("lang") == lang) & ~F.col("term").rlike(r"[ \n]") & (F.col("term") != ""))
+    both = known.select(F.col("phrase").alias("entry"), F.lit(1).alias("_rank"), "translation").unionByName(
+        words.select(F.col("term").alias("entry"), F.lit(0).alias("_rank"), "translation")
+    )
+    return both.groupBy("entry").agg(F.max(F.struct("_rank", "translation")).alias("_best")).select("entry", "_best.translation")
+
+
+def replace_phrases(text: str, known: dict[str, str]) -> str:
+    """Go through the words of ``text`` and put in the translation of the longest known phrase that begins at each."""
+    longest, lines = max((entry.count(" ") for entry in known), default=0) + 1, []
+    for line in text.split("\n"):
+        words, out, at = line.split(" "), [], 0
+        while at < len(words):
+            sizes = range(min(longest, len(words) - at), 0, -1)
+            size = next((n for n in sizes if " ".join(words[at : at + n]) in known), 0)
+            out.append(known[" ".join(words[at : at + size])] if size else words[at])
+            at += size or 1
+        lines.append(" ".join(out))
+    return "\n".join(lines)
+
+
+def translate_phrases(texts: DataFrame, phrases: DataFrame, glossary: DataFrame, lang: str = TARGET_LANG,
+                      key: str = "output_id", text_col: str = "text") -> DataFrame:
+    """(key, text): whole texts translated by phrases and words, the longest phrase first, white space kept.
+
+    The distinct runs of words of each text, up to the length of the longest
+    phrase, are joined with the glossary. What is found becomes the text's own
+    small glossary, so no task ever holds the whole one, whatever its size.
+    """
+    entries = glossary_entries(phrases, glossary, lang)
+    spaces = F.length("entry") - F.length(F.replace("entry", F.lit(" "), F.lit("")))
+    longest = (entries.agg(F.max(spaces)).first()[0] or 0) + 1
+
+    def runs(line: F.Column) -> F.Column:
+        words = F.split(line, " ", -1)
+        sizes = F.sequence(F.lit(1), F.lit(longest))
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(words)), lambda at: F.transform(sizes, lambda n: F.array_join(F.slice(words, at, n), " "))))
+
+    found = F.flatten(F.transform(F.split(text_col, "\n", -1), runs))
+    used = texts.select(F.col(key).alias("_key"), F.explode(F.array_distinct(found)).alias("entry"))
+    known = used.join(entries, "entry").groupBy("_key").agg(F.collect_set(F.struct("entry", "translation")).alias("_known"))
+    joined = texts.select(key, text_col).join(known, F.col(key).eqNullSafe(F.col("_key")), "left").select(key, F.col(text_col).alias("text"), "_known.entry", "_known.translation")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            known = ({} if e is None else dict(zip(e, t)) for e, t in zip(pdf["entry"], pdf["translation"]))
+            pdf["text"] = [None if text is None else replace_phrases(text, k) for text, k in zip(pdf["text"], known)]
+            yield pdf[[key, "text"]]
+
+    return joined.mapInPandas(run, T.StructType([texts.schema[key], T.StructField("text", T.StringType())]))
+
+
 def translation_status(outputs: DataFrame) -> DataFrame:
     """'failed' for a missing text or empty body, else 'ok'; only 'ok' posts are published."""
     rows = outputs.filter(F.col("stage") == "reduce").select(

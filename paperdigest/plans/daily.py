@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions import text as X
 from ..operators import contexts as CX
+from ..operators import embedding as EM
 from ..operators import ingest as IN
 from ..operators import render as RD
 from ..operators import retrieval as R
@@ -146,9 +147,20 @@ def daily_report(spark: SparkSession, folder: str, query_id: int = QUERY_ID, day
     return prompts
 
 
+def nearest_of_day(index: DataFrame, question: DataFrame, day: dt.date, embed_model=None, k: int = MAP_REDUCE_K) -> DataFrame:
+    """The ``k`` nodes of ``day`` nearest to the one question, both embedded anew from their texts."""
+    nodes = EM.embed_text(index.filter(F.col("published_day") == F.lit(day)).drop("vector"), "text", "vector", embed_model)
+    asked = EM.embed_text(question.select("query_text"), "query_text", "_q", embed_model)
+    return R.topk_nodes(nodes, asked, k, extra=["text", "metadata", "vector"])
+
+
 def daily_post(spark: SparkSession, folder: str, run: RunParams = DAILY_RUN, query_id: int = QUERY_ID,
-               map_model=None, reduce_model=None, translate_model=None) -> DataFrame:
-    """The whole daily job; returns the saved post files read back (empty when a gate stops it)."""
+               map_model=None, reduce_model=None, translate_model=None, embed_model=None) -> DataFrame:
+    """The whole daily job; returns the saved post files read back (empty when a gate stops it).
+
+    The day's nodes and the question are embedded by the same model when the job
+    runs, so their distances mean something whatever made the stored vectors.
+    """
     t = Tables(spark, folder)
     root = new_run_dir(spark, "daily")
     paths = IngestPaths(
@@ -164,13 +176,12 @@ def daily_post(spark: SparkSession, folder: str, run: RunParams = DAILY_RUN, que
         [], T.StructType([T.StructField("run_date", T.DateType()), T.StructField("lang", T.StringType()),
                           T.StructField("file_name", T.StringType()), T.StructField("content", T.StringType())])
     )
-    result = run_ingest(spark, paths, run)
+    result = run_ingest(spark, paths, run, embed_model)
     if result.counts.get("papers", 0) == 0:
         return empty
 
     index = VectorIndex(spark, paths.index_paths, paths.index_out).read()
-    top = R.topk_nodes(index, R.query_row(t.queries(), query_id), MAP_REDUCE_K, day=run.report_day,
-                       extra=["text", "metadata", "vector"])
+    top = nearest_of_day(index, t.queries().filter(F.col("query_id") == query_id), run.report_day, embed_model)
     chunks = CX.assign_chunks(top, CHUNK_SIZE).checkpoint()
     if chunks.isEmpty():
         return empty

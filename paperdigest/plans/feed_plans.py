@@ -251,4 +251,9 @@ WITH runs AS (
 SELECT s.run_id, s.run_day, s.mode, s.status, coalesce(rows, 0)::BIGINT AS rows,
        coalesce(ids, 0)::BIGINT AS ids, coalesce(only_here, 0)::BIGINT AS only_here
 FROM sel s LEFT JOIN delivered USING (run_id) LEFT JOIN per USING (run_id)
-"""
\ No newline at end of file
+"""
+
+def feed_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that two fetches of the same window hold differently, with the changed columns."""
+    t = Tables(spark, folder)
+    return MO.feed_diff(t.feed(), t.fetch_runs())

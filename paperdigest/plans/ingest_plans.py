@@ -88,8 +88,10 @@ FROM i
 
 
 def ledger_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The processed ledger with parsed processing times; empty when absent."""
-    return LG.with_parsed_times(Tables(spark, folder).ledger())
+    """The processed ledger with parsed processing times; an empty one is created when there is none."""
+    ledger = Ledger(spark, [Tables(spark, folder).path("processed_ledger")], f"{new_run_dir(spark, 'ledger')}/ledger")
+    ledger.create()
+    return LG.with_parsed_times(ledger.read())
 
 
 LEDGER_LOAD_SQL = r"""

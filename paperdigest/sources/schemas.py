@@ -113,3 +113,17 @@ MODEL_ANSWERS_SCHEMA = T.StructType(
         T.StructField("answer", STR),
     ]
 )
+
+POST_ANSWERS_SCHEMA = T.StructType(
+    [
+        T.StructField("answer_id", LONG),
+        T.StructField("context_sha256", STR),
+        T.StructField("model", STR),
+        T.StructField("answered_at", TS),
+        T.StructField("answer", STR),
+    ]
+)
+
+PHRASES_SCHEMA = T.StructType(
+    [T.StructField("phrase", STR), T.StructField("lang", STR), T.StructField("translation", STR)]
+)

@@ -59,12 +59,12 @@ def read_optional(spark: SparkSession, path: str, declared: T.StructType) -> Dat
     try:
         return read_declared(spark, path, declared)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], declared)
         raise
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     condition = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = condition() if condition else None
     return name == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
@@ -131,3 +131,9 @@ class Tables:
 
     def model_answers(self) -> DataFrame:
         return read_declared(self.spark, self.path("model_answers"), S.MODEL_ANSWERS_SCHEMA)
+
+    def post_answers(self) -> DataFrame:
+        return read_declared(self.spark, self.path("post_answers"), S.POST_ANSWERS_SCHEMA)
+
+    def phrases(self) -> DataFrame:
+        return read_declared(self.spark, self.path("glossary_phrases"), S.PHRASES_SCHEMA)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "feed_entries", "fetch_runs", "processed_ledger", "index_nodes", "report_nodes", "model_answers",
-    "retrieval_queries", "llm_outputs", "glossary_terms",
+    "retrieval_queries", "llm_outputs", "glossary_terms", "post_answers", "glossary_phrases",
 )
 
 

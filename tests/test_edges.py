@@ -15,10 +15,12 @@ from paperdigest.operators import chunking as CH
 from paperdigest.operators import contexts as CX
 from paperdigest.operators import feed as FD
 from paperdigest.operators import ingest as IN
+from paperdigest.operators import ledger as LG
 from paperdigest.operators import outputs as OU
 from paperdigest.operators import retrieval as R
 from paperdigest.operators import translation as TR
 from paperdigest.params import RunParams
+from paperdigest.plans.daily import nearest_of_day
 from paperdigest.plans.ingest_job import IngestPaths, run_ingest
 from paperdigest.sources import posts as PS
 from paperdigest.sources import schemas as S
@@ -391,3 +393,25 @@ def test_index_duplicates_compare_texts_exactly(spark):
     got = {(r["arxiv_id"], r["chunk_no"]): (r["copies"], r["same_text"], r["first_node_id"])
            for r in index_duplicates(df).collect()}
     assert got == {("a", 0): (2, True, 1), ("b", 0): (2, False, 3), ("d", 0): (2, True, 6), ("e", 2): (3, False, 8)}
+
+
+def test_a_paper_like_the_question_comes_first_whatever_vectors_are_stored(spark):
+    day = dt.date(2024, 5, 14)
+    texts = ["graph models for proteins", "how do robots learn to walk", "walk the dog"]
+    rows = [(i, f"p{i}", t, None, [float(i == 1)] * 64, day) for i, t in enumerate(texts)] + [(9, "p9", texts[1], None, [0.0] * 64, dt.date(2024, 5, 13))]
+    index = spark.createDataFrame(rows, "node_id long, arxiv_id string, text string, metadata struct<title: string>, vector array<float>, published_day date")
+    question = spark.createDataFrame([(" How do robots learn to walk?",)], "query_text string")
+
+    def by_length():
+        return lambda batch: [[float(len(t.strip(" ?")))] * 64 for t in batch]
+
+    for model in (None, by_length):
+        top = nearest_of_day(index, question, day, model).collect()
+        assert [r["node_id"] for r in top][0] == 1 and top[0]["distance"] == 0 and len(top) == 3
+
+
+def test_a_final_newline_belongs_to_id_and_time(spark):
+    row = spark.createDataFrame([("2405.00001v2\n", "2024-05-15T12:00:00\n")], "arxiv_id string, processed_at string")
+    got = LG.with_parsed_times(row.withColumnRenamed("arxiv_id", "entry_id")).first()
+    assert got["processed_at_ts"] is None
+    assert row.select(X.base_id(), X.version()).first()[:] == ("2405.00001v2\n", None)
