@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperdigest.llm.tables import stage, text_slices
+from paperdigest.llm.tables import let, stage, text_slices
 from paperdigest.llm.words import mix, split_words
 
 #: Frequent function words of each language.
@@ -122,7 +122,8 @@ def language_references(features: DataFrame, lang_col: str, min_words: int) -> d
     usable = features.filter((F.col("n_words") >= min_words) & ~F.col("base_failed") & F.col(lang_col).isin(list(COMMON_WORDS)))
     for name in ("char_counts", "common_counts"):
         total = F.aggregate(name, F.lit(0).cast("long"), lambda a, b: a + b)
-        bins = usable.select(lang_col, F.posexplode(F.transform(name, lambda x: x / total)).alias("bin", "share"))
+        shares = let(total, lambda n: F.transform(name, lambda x: x / n))
+        bins = usable.select(lang_col, F.posexplode(shares).alias("bin", "share"))
         rows = bins.groupBy(lang_col, "bin").agg(F.avg("share").alias("share")).orderBy(lang_col, "bin").collect()
         languages = sorted({r[lang_col] for r in rows})
         found[name] = np.array([[r["share"] for r in rows if r[lang_col] == lang] for lang in languages])

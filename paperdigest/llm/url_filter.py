@@ -85,27 +85,47 @@ def fit_ratio(urls: DataFrame, text_col: str, accepted_col: str) -> DataFrame:
 
 def score_urls(urls: DataFrame, weights: DataFrame, text_col: str) -> DataFrame:
     """Log-likelihood difference per character of every distinct non-empty text; above 0 looks accepted."""
-    parts = urls.filter(F.length(text_col) > 0).select(text_col, F.explode(grams(F.col(text_col))).alias("gram"))
+    # Each short row becomes some hundred, so they are dealt out first.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = urls.filter(F.length(text_col) > 0).repartition(tasks, text_col)
+    parts = dealt.select(text_col, F.explode(grams(F.col(text_col))).alias("gram"))
     total = F.sum(F.coalesce("weight", F.lit(0.0))) / F.count_if(F.length("gram") == 1)
     return parts.join(weights, "gram", "left").groupBy(text_col).agg(total.alias("score"))
 
 
+def free_part(host: Column, path: Column, rules: dict[str, str]) -> Column:
+    """Host and path without the labels and directories that the rules speak of.
+
+    As many labels at the host's end and directories at the path's start are left
+    out as the longest rule has. Else a model of the rules' verdicts would only
+    learn the rules themselves, and judge every other URL by its top-level domain.
+    """
+    hosts, paths = zip(*(rule.split("/", 1) for rule in rules)) if rules else ([], [])
+    labels, directories = max((h.count(".") + 1 for h in hosts), default=0), max((p.count("/") for p in paths), default=0)
+    names = F.split(host, r"\.")
+    front = F.array_join(F.slice(names, F.lit(1), F.greatest(F.size(names) - labels, F.lit(0))), ".")
+    return F.concat(front, F.regexp_replace(path, rf"^(?:/[^/]*(?=/)){{0,{directories}}}", ""))
+
+
 def filter_urls(pages: DataFrame, rules: dict[str, str], wrongly_blocked: float = 0.02, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Host, path, fitting rule, score and verdict (allow or block) of every URL.
 
-    The URLs that a rule decides train the two models. The threshold is set so
-    that the models would block the share ``wrongly_blocked`` of the URLs that
-    the rules allow; every URL without a rule gets the models' verdict. A URL
-    without ``://`` (or null) has an empty host and path; it is allowed, as is
-    everything when the rules decide none. Repeated rows are judged each.
+    The URLs that a rule decides train the two models, by the part of them that no
+    rule speaks of; a fifth of the hosts is held back. The threshold is set so
+    that the models block the share ``wrongly_blocked`` of the allowed URLs held
+    back. Every URL without a rule gets the models' verdict. A URL without ``://``
+    (or null) has an empty host and path; it is allowed, as is everything when the
+    rules decide too little to learn from. URLs are judged whole, however long,
+    and repeated rows each.
     """
     judged = pages.select(id_col, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    judged = stage(judged.withColumns({"rule_verdict": verdicts[F.col("rule")], "address": F.concat("host", "path")}), "urls")
-    known = judged.filter("rule is not null").withColumn("accepted", F.col("rule_verdict") == "allow")
-    scores = stage(score_urls(judged.select("address").distinct(), fit_ratio(known, "address", "accepted"), "address"), "url-scores")
-    allowed = known.filter("accepted").select("address").distinct().join(scores, "address")
+    judged = stage(judged.withColumns({"rule_verdict": verdicts[F.col("rule")], "address": free_part(F.col("host"), F.col("path"), rules)}), "urls")
+    known = judged.filter("rule is not null").withColumns({"accepted": F.col("rule_verdict") == "allow", "held_back": F.crc32("host") % 5 == 0})
+    weights = fit_ratio(known.filter("not held_back"), "address", "accepted")
+    scores = stage(score_urls(judged.select("address").distinct(), weights, "address"), "url-scores")
+    allowed = known.filter("accepted and held_back").select("address").distinct().join(scores, "address")
     threshold = allowed.agg(F.percentile_approx("score", wrongly_blocked, 10_000)).first()[0]
     looks_bad = F.col("score") < F.lit(threshold if threshold is not None else float("-inf"))
     verdict = F.coalesce("rule_verdict", F.when(looks_bad, "block").otherwise("allow"))

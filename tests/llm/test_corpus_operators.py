@@ -197,6 +197,22 @@ def test_pipeline_drops_near_copies_from_80_percent_on(spark):
     assert {r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, table(spark, texts), "").collect()} == {0, 2, 3}
 
 
+def test_pipeline_packs_each_kept_document_once_and_none_without_words(spark, scratch):
+    common = "the of and to in is that for it was with by".split()
+    clean = ["\n".join(" ".join(w for pair in zip(words(100 * s + line, 8), common) for w in pair) for line in range(12)) for s in range(6)]
+    item = " ".join(words(9000, 20))
+    texts = [*clean, clean[0], f"{clean[1]}\nshort own end", f"{clean[5]}\n{item}"[len(clean[5]) // 2 :], None, "", "too short", "\n \n"]
+    docs = table(spark, texts)
+    spark.createDataFrame([("b1", item)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = corpus_pipeline.run(spark, scratch).collect()
+    assert {r["doc_id"] for r in rows} == set(range(6))
+    assert all(r["doc_tokens"] > 10 for r in rows) and sum(r["length"] for r in rows) == sum({r["doc_id"]: r["doc_tokens"] for r in rows}.values())
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.createDataFrame([("b1", item)], "item_id string, text string").write.parquet(f"{scratch}/none/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
 def test_licences(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
@@ -248,6 +264,32 @@ def test_url_filter(spark):
     assert rows[45]["rule"] is None
 
 
+def test_url_rules_equal_brute_force(spark):
+    chance = random.Random(8)
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    hosts = ["example.net", "a.example.net", "xexample.net", "net", "Example.COM", "b.example.com", "org", "c.org", "example.com.de"]
+    urls = [f"{chance.choice(['http', ''])}://{chance.choice(hosts)}{chance.choice(['', '/', '/en/', '/de/x', '/fr/y/z', '/en', '?a=/en/', '#/fr/'])}" for _ in range(300)]
+    found = {r["page_id"]: r for r in filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    for i, url in enumerate(urls):
+        rest = url.split("://", 1)[1]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host) :])[0]
+        host = host.lower()
+        fits = [r for r in rules if (host == r.split("/")[0] or host.endswith("." + r.split("/")[0])) and path.startswith("/" + r.split("/", 1)[1])]
+        rule = max(fits, key=len, default=None)
+        assert (found[i]["host"], found[i]["path"], found[i]["rule"]) == (host, path, rule)
+        assert found[i]["verdict"] == rules[rule] if rule else found[i]["verdict"] in ("allow", "block")
+
+
+def test_urls_without_a_rule_are_judged_by_what_no_rule_speaks_of(spark):
+    """The top-level domain decides nothing: held-back addresses are told apart by their words."""
+    urls = [f"https://s{i}.example.{'net/en' if i % 2 else 'com/de'}/{'garden' if i % 2 else 'casino'}-{i}" for i in range(200)]
+    urls += [f"https://new{i}.example.com/en/{'garden' if i % 2 else 'casino'}-{i}" for i in range(40)]
+    rules = {"example.net/en/": "allow", "example.com/de/": "block"}
+    rows = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).filter("page_id >= 200").collect()
+    assert {r["page_id"] % 2: r["verdict"] for r in rows} == {0: "block", 1: "allow"} and sum(r["verdict"] == "allow" for r in rows) == 20
+
+
 def test_empty_table(spark, scratch):
     empty = table(spark, ["x"]).limit(0)
     path = tokenizer("word_bpe_49k.json")
