@@ -13,7 +13,7 @@ from paperdigest.llm.decontaminate import find_benchmark_passages
 from paperdigest.llm.line_chunks import remove_repeated_chunks
 from paperdigest.llm.near_duplicates import near_duplicate_groups
 from paperdigest.llm.packing import pack_documents
-from paperdigest.llm.quality import judge_quality
+from paperdigest.llm.quality import MIN_WORDS, judge_quality
 from paperdigest.llm.reports import tokenizer_file
 from paperdigest.llm.tables import read_table, stage
 
@@ -29,8 +29,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of several lines that an earlier document holds."""
-    return remove_repeated_chunks(docs)
+    """Cut passages of several lines that an earlier document holds; documents left with fewer than ten words go."""
+    word = r"[^ \t-\r]"
+    return remove_repeated_chunks(docs).filter(F.col("text").rlike(rf"(?:{word}++[ \t-\r]++){{{MIN_WORDS - 1}}}{word}"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
