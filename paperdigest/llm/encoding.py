@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from paperdigest.llm.tables import ranges
 from paperdigest.llm.words import Words, split_words, words_of_lists
 
 _CUT = "\x00"
@@ -30,12 +31,21 @@ _END_MARKS = ".,;:!?*$%#&"
 _WORDS_PER_CALL = 10_000
 #: White space beyond ASCII next to ASCII white space: the tokenizer takes both as one run.
 _MIXED_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}][ \t-\r]"
+#: Latin letters, which the tokenizers take as one piece however they are joined.
+_LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha()]
+
+
+def _byte_characters() -> dict[int, int]:
+    """The characters in which byte-level vocabularies write the 256 bytes: printable ones stand for themselves."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(0x100) if b not in printable)
+    return {b: 0x100 + i for i, b in enumerate(others)}
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer in ``path``; keeps the ids of at most ``keep`` words between calls."""
+    """Encodes texts with the tokenizer in ``path``; keeps the ids of about ``keep`` words between calls."""
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -48,16 +58,25 @@ class WordEncoder:
         self.cuts_marks = [end for _, (_, end) in pieces] == [2, 2 + len(_END_MARKS)]
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.entangled = "|".join([*special, _CUT, _MIXED_SPACE, *([_MIXED_CASE] if self.lowers else [])])
+        self.model, self.characters, normal = self.tokenizer.model, _byte_characters(), self.tokenizer.normalizer
+        letters = "".join(c for c in _LETTERS if normal is None or normal.normalize_str(c) == c)
+        self.space = chr(self.characters[ord(" ")])
+        self.is_plain = re.compile(rf" ?[{letters}]+").fullmatch
         self.keep = keep
-        self._forget()
+        self.codes: dict[str, int] = {"": 0}
+        self.ids, self.ends = np.zeros(0, dtype=np.uint32), np.zeros(2, dtype=np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self.codes: dict[str, int] = {"": 0}
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.ends = np.zeros(2, dtype=np.int64)
+    def _forget(self, pieces: list[str]) -> None:
+        """Forget all words but those among ``pieces`` that were met before: they are the frequent ones."""
+        again = [p for p in dict.fromkeys(pieces) if p and p in self.codes]
+        places = np.fromiter(map(self.codes.__getitem__, again), dtype=np.int64, count=len(again))
+        starts, sizes = self.ends[places], self.ends[places + 1] - self.ends[places]
+        owner, position = ranges(sizes)
+        self.ids, self.ends = self.ids[starts[owner] + position], np.concatenate([[0, 0], np.cumsum(sizes)])
+        self.codes = {"": 0} | dict(zip(again, range(1, len(again) + 1)))
 
     def _pieces(self, words: list[str]) -> list[str]:
         """Each word as two pieces: what stands before the marks at its end, and those marks or nothing."""
@@ -69,8 +88,15 @@ class WordEncoder:
             pieces += (head, word[len(head) :])
         return pieces
 
+    def _plain_ids(self, word: str) -> list[int]:
+        """Ids of a word of letters alone: it is one piece, so the library's merges can start at once."""
+        written = word.replace(" ", self.space) if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+        return [t.id for t in self.model.tokenize(written)]
+
     def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        plain = list(map(self.is_plain, words))
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        encoded = [self._plain_ids(w) if p else next(others).ids for w, p in zip(words, plain)]
         self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
         sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         flat = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(sizes.sum()))
@@ -85,13 +111,13 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text as unsigned 32-bit integers; null counts as the empty text."""
-        if len(self.codes) > self.keep:
-            self._forget()
         texts = pc.fill_null(texts, "")
         folded = pc.ascii_lower(texts) if self.lowers else texts
         whole = pc.match_substring_regex(folded, self.entangled)
         words = self._split(pc.if_else(whole, "", folded))
         pieces = self._pieces(words.vocabulary.to_pylist())
+        if len(self.codes) > self.keep:
+            self._forget(pieces)
         new = list({p for p in pieces if p not in self.codes})
         for at in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[at : at + _WORDS_PER_CALL])
@@ -99,7 +125,10 @@ class WordEncoder:
         codes = known.reshape(-1, 2)[words.codes].ravel()
         starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        flat = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        narrow = np.int32 if max(ends[-1], len(self.ids)) < 1 << 31 else np.int64
+        places = np.repeat((starts - ends[:-1]).astype(narrow), lengths)
+        places += np.arange(ends[-1], dtype=narrow)
+        flat = self.ids[places]
         cuts = ends[2 * words.starts]
         found = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
         for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):

@@ -12,7 +12,7 @@ from paperdigest.llm.encoding import WordEncoder
 # Made-up texts in which marks, case, white space or special strings meet.
 TEXTS = [
     "", None, "A.", "It's.", "IT'S!?", "x'.", "J̌. ǰ.", "<|endoftext|>.", "<|ENDOFTEXT|> a", "a,b.", "1.", "a1. 1a.", "...",
-    "a . b", "ß?! Σ. ΑΣ.", " a .\n\n b!! ", "don't. 's, it'll.'", "中文。a.", "_a_. a_.", "a\x00b. c", "#b&. $5%.", "a　 b",
+    "a . b", "ß?! Σ. ΑΣ.", " a .\n\n b!! ", "don't. 's, it'll.'", "中文。a.", "_a_. a_.", "a\x00b. c", "#b&. $5%.", "a　 b", "Größe ÀÉÎ déjà vu Ÿ ×a÷", "x" * 300 + " MixedCase ſ",
 ]
 
 
