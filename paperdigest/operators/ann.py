@@ -54,7 +54,7 @@ def ann_topk(index: DataFrame, queries: DataFrame, n_lists: int | None = None, n
     n_lists = len(model.clusterCenters())
     n_probe = n_probe or max(1, int(math.ceil(n_lists / 4)))
     listed = assign_lists(nodes, model)
-    # The fitted centres live on the driver already (at most MAX_LISTS x 64 values).
+    # The fitted centres live on the driver already (about the square root of the node count x 64 values).
     centroids = index.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
         "node_id long, vector array<double>",
