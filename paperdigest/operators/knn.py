@@ -21,29 +21,32 @@ half a unit of the 6th decimal, so every node that could still tie after
 rounding is kept, and the final window ranks on the rounded value with the
 node id as tie-break.
 
-Queries pass through the driver in blocks of ``QUERIES_PER_SCAN``, however many
-there are: one scan per block, and each block's candidates are written to the
-run folder before the next block is read.
+Queries are written to the run folder in blocks of about ``QUERIES_PER_SCAN``,
+however many there are. Each block has its scan, whose tasks read the block
+themselves, so no query row passes through the driver.
 """
 
 from __future__ import annotations
 
-from itertools import islice
+import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..params import EMBED_DIM
 from ..session import new_run_dir
+from ..sources.posts import filesystem_of
 
 # Slack above the k-th distance that keeps every node that may tie after rounding to 6 decimals.
 TIE_MARGIN = 2e-6
 # Queries compared per numpy block; bounds a task's distance matrix to this many rows.
 QUERY_SLICE = 256
-# Most queries one scan carries in its task closures.
+# Queries that each task of one scan holds, about.
 QUERIES_PER_SCAN = 20_000
 
 
@@ -80,7 +83,7 @@ def keep_nearest(qpos: np.ndarray, dist: np.ndarray, k_of: np.ndarray, node_ids:
     return order[keep]
 
 
-def _batch_matrix(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray]:
+def batch_matrix(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Node vectors as an (n, dim) float64 matrix and a mask of rows usable for distances."""
     vec = batch.column("vector")
     n = batch.num_rows
@@ -98,17 +101,63 @@ def _batch_matrix(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarr
     return mat, ok
 
 
-def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.ndarray,
-          by_key: dict[int, np.ndarray], node_key: str | None, payload: list[str], dim: int):
+class QueryBlock(NamedTuple):
+    """A written block of queries, with what is needed to plan its scan."""
+
+    path: str
+    keys: list[int] | None
+    """Keys that its queries may search; null when one of them searches everything."""
+
+
+class Queries(NamedTuple):
+    """The usable queries of a block as arrays."""
+
+    ids: np.ndarray
+    ks: np.ndarray
+    matrix: np.ndarray
+    everywhere: np.ndarray
+    by_key: dict[int, np.ndarray]
+
+
+def write_query_blocks(queries: DataFrame, size: int, dim: int = EMBED_DIM) -> list[QueryBlock]:
+    """Write usable queries (query_id, k, vector, _keys) in blocks of about ``size``."""
+    usable = queries.filter((F.col("k") > 0) & (F.size("vector") == dim) & ~F.exists("vector", F.isnull))
+    n_blocks = max(1, math.ceil(usable.count() / size))
+    root = new_run_dir(queries.sparkSession, "query-blocks")
+    block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int")
+    usable.withColumn("block", block).repartition("block").write.partitionBy("block").parquet(root)
+    written = queries.sparkSession.read.schema(usable.withColumn("block", block).schema).parquet(root)
+    keys = F.array_distinct(F.flatten(F.collect_set("_keys")))
+    plans = written.groupBy("block").agg(F.bool_or(F.isnull("_keys")).alias("everywhere"), keys.alias("keys"))
+    return [QueryBlock(f"{root}/block={r['block']}", None if r["everywhere"] else [k for k in r["keys"] if k is not None])
+            for r in plans.orderBy("block").collect()]
+
+
+def read_query_block(path: str, dim: int) -> Queries:
+    """A block as a task reads it."""
+    filesystem, folder = filesystem_of(path)
+    table = ds.dataset(folder, filesystem=filesystem, format="parquet").to_table().sort_by("query_id").combine_chunks()
+    matrix = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+    everywhere, by_key = [], {}
+    for pos, keys in enumerate(table["_keys"].to_pylist()):
+        if keys is None:
+            everywhere.append(pos)
+        for key in {k for k in keys or () if k is not None}:
+            by_key.setdefault(key, []).append(pos)
+    return Queries(table["query_id"].to_numpy(), table["k"].to_numpy().astype(np.int64), matrix,
+                   np.array(everywhere, dtype=np.int64), {k: np.array(v) for k, v in by_key.items()})
+
+
+def _scan(block: str, node_key: str | None, payload: list[str], dim: int):
     """The per-partition function of the scan: Arrow batches of nodes in, candidate rows out."""
 
-    def candidates(mat: np.ndarray, node_ids: np.ndarray, cols: np.ndarray, qs: np.ndarray):
-        out = []
+    def candidates(queries: Queries, mat: np.ndarray, node_ids: np.ndarray, cols: np.ndarray, qs: np.ndarray):
+        ks, out = queries.ks, []
         if len(cols) == 0:
             return out
         for lo in range(0, len(qs), QUERY_SLICE):
             part = qs[lo:lo + QUERY_SLICE]
-            dist = squared_distances(mat[cols], qmat[part])
+            dist = squared_distances(mat[cols], queries.matrix[part])
             dd = np.where(np.isnan(dist), np.inf, dist)
             kk = ks[part]
             kcap = np.minimum(kk, len(cols))
@@ -122,16 +171,16 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
         return out
 
     def run(batches):
-        kept = None
+        queries, kept = read_query_block(block, dim), None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            mat, ok = _batch_matrix(batch, dim)
+            mat, ok = batch_matrix(batch, dim)
             node_ids = batch.column("node_id").fill_null(np.iinfo(np.int64).min).to_numpy()
             found = []
-            if len(everywhere):
-                found += candidates(mat, node_ids, np.flatnonzero(ok), everywhere)
-            if by_key:
+            if len(queries.everywhere):
+                found += candidates(queries, mat, node_ids, np.flatnonzero(ok), queries.everywhere)
+            if queries.by_key:
                 key_col = batch.column(node_key)
                 keyed = np.flatnonzero(ok & ~key_col.is_null().to_numpy(zero_copy_only=False))
                 keys = key_col.fill_null(0).to_numpy(zero_copy_only=False)[keyed]
@@ -140,9 +189,9 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
                 rows_by_key, sorted_keys = keyed[order], keys[order]
                 values, starts, counts = np.unique(sorted_keys, return_index=True, return_counts=True)
                 for kv, start, count in zip(values, starts, counts):
-                    qs = by_key.get(int(kv))
+                    qs = queries.by_key.get(int(kv))
                     if qs is not None:
-                        found += candidates(mat, node_ids, rows_by_key[start:start + count], qs)
+                        found += candidates(queries, mat, node_ids, rows_by_key[start:start + count], qs)
             pieces = [] if kept is None else [kept]
             for qpos, node_rows, dist in found:
                 take = pa.array(node_rows)
@@ -158,50 +207,19 @@ def _scan(qids: np.ndarray, ks: np.ndarray, qmat: np.ndarray, everywhere: np.nda
             if kept is not None and kept.num_rows:
                 q = kept.column("_qpos").to_numpy()
                 ids = kept.column("node_id").fill_null(np.iinfo(np.int64).min).to_numpy()
-                kept = kept.take(pa.array(keep_nearest(q, kept.column("raw").to_numpy(), ks, ids)))
+                kept = kept.take(pa.array(keep_nearest(q, kept.column("raw").to_numpy(), queries.ks, ids)))
         if kept is None or kept.num_rows == 0:
             return
         q = kept.column("_qpos").to_numpy()
         out = kept.drop_columns(["_qpos"])
-        out = out.add_column(0, "query_id", pa.array(qids[q], pa.int64()))
-        out = out.add_column(1, "k", pa.array(ks[q], pa.int32()))
+        out = out.add_column(0, "query_id", pa.array(queries.ids[q], pa.int64()))
+        out = out.add_column(1, "k", pa.array(queries.ks[q], pa.int32()))
         for b in out.combine_chunks().to_batches():
             yield b
 
     return run
 
 
-def _query_arrays(rows: list, dim: int):
-    """Driver-side arrays of the usable queries: ids, k, vectors, key lists."""
-    usable = [
-        r for r in rows
-        if r["k"] is not None and r["k"] > 0 and r["vector"] is not None
-        and len(r["vector"]) == dim and all(x is not None for x in r["vector"])
-    ]
-    qids = np.array([r["query_id"] for r in usable], dtype=np.int64)
-    ks = np.array([r["k"] for r in usable], dtype=np.int64)
-    qmat = np.array([[float(x) for x in r["vector"]] for r in usable], dtype=np.float64).reshape(-1, dim)
-    everywhere, by_key = [], {}
-    for pos, r in enumerate(usable):
-        keys = r["_keys"]
-        if keys is None:
-            everywhere.append(pos)
-        else:
-            for kv in set(int(x) for x in keys if x is not None):
-                by_key.setdefault(kv, []).append(pos)
-    return qids, ks, qmat, np.array(everywhere, dtype=np.int64), {k: np.array(v) for k, v in by_key.items()}
-
-
-def _one_scan(nodes: DataFrame, rows: list, node_key: str | None, payload: list[str], dim: int) -> DataFrame:
-    qids, ks, qmat, everywhere, by_key = _query_arrays(rows, dim)
-    fields = [T.StructField("query_id", T.LongType()), T.StructField("k", T.IntegerType()),
-              T.StructField("node_id", T.LongType())]
-    fields += [nodes.schema[p] for p in payload] + [T.StructField("raw", T.DoubleType())]
-    if len(everywhere) == 0 and node_key is not None:
-        nodes = nodes.filter(F.col(node_key).isin([int(x) for x in by_key]))
-    return nodes.mapInArrow(_scan(qids, ks, qmat, everywhere, by_key, node_key, payload, dim), T.StructType(fields))
-
-
 def nearest(nodes: DataFrame, queries: DataFrame, node_key: str | None = None, query_keys: str | None = None,
             payload: list[str] | tuple = (), dim: int = EMBED_DIM) -> DataFrame:
     """(query_id, rank, node_id, *payload, distance): the k nearest nodes of every query.
@@ -218,17 +236,15 @@ def nearest(nodes: DataFrame, queries: DataFrame, node_key: str | None = None, q
     nodes = nodes.select(*dict.fromkeys(cols))
     keys = F.col(query_keys) if query_keys else F.lit(None).cast("array<int>")
     q = queries.select("query_id", "k", "vector", keys.alias("_keys"))
-    kmax, root = 0, new_run_dir(nodes.sparkSession, "nearest")
-    stream = q.toLocalIterator()
-    rows = list(islice(stream, QUERIES_PER_SCAN))
-    while True:
-        kmax = max([kmax, *(r["k"] for r in rows if r["k"] is not None)])
-        found = _one_scan(nodes, rows, node_key, payload, dim)
-        found.write.mode("append").parquet(root)
-        rows = list(islice(stream, QUERIES_PER_SCAN))
-        if not rows:
-            break
-    found = nodes.sparkSession.read.schema(found.schema).parquet(root)
+    blocks = write_query_blocks(q, QUERIES_PER_SCAN, dim)
+    kmax = q.agg(F.max("k")).first()[0] or 0
+    fields = [T.StructField("query_id", T.LongType()), T.StructField("k", T.IntegerType()), T.StructField("node_id", T.LongType())]
+    schema = T.StructType(fields + [nodes.schema[p] for p in payload] + [T.StructField("raw", T.DoubleType())])
+    root = new_run_dir(nodes.sparkSession, "nearest")
+    for block in blocks:
+        searched = nodes if block.keys is None or node_key is None else nodes.filter(F.col(node_key).isin(block.keys))
+        searched.mapInArrow(_scan(block.path, node_key, payload, dim), schema).write.mode("append").parquet(root)
+    found = nodes.sparkSession.read.schema(schema).parquet(root) if blocks else nodes.sparkSession.createDataFrame([], schema)
     scored = found.withColumn("distance", F.round("raw", 6)).drop("raw")
     w = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("distance"), "node_id")
     # The literal bound lets Catalyst put a partial per-partition limit below the shuffle.

@@ -221,9 +221,9 @@ class GlossaryModel:
         """Load the (term, lang, translation) table of one language, as a model loads weights."""
         import pyarrow.parquet as pq
 
-        from ..sources.posts import _fs_and_path
+        from ..sources.posts import filesystem_of
 
-        filesystem, local = _fs_and_path(path)
+        filesystem, local = filesystem_of(path)
         table = pq.read_table(local, filesystem=filesystem, columns=["term", "lang", "translation"])
         terms: dict[str, str] = {}
         for term, tl, tr in zip(*(table.column(c).to_pylist() for c in ("term", "lang", "translation"))):

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import diverse as DV
 from ..operators import retrieval as R
 from ..params import REPORT_K_ALL, REPORT_K_DAY
 from ..sources.tables import Tables
@@ -108,6 +109,12 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, node_id, distance FROM r WHERE r
 """
 
 
+def diverse_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stored query, nodes near it but unlike each other, so that a report covers different findings."""
+    t = Tables(spark, folder)
+    return DV.diverse_topk(t.index(), t.queries())
+
+
 def daily_topk(spark: SparkSession, folder: str, query_id: int = QUERY_ID, days=WEEK, k: int = REPORT_K_DAY) -> DataFrame:
     """Top k nearest nodes per publication day for one query, all days of a week at once."""
     t = Tables(spark, folder)

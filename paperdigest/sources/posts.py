@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_and_path(uri: str):
+def filesystem_of(uri: str):
+    """The Arrow file system of a path or URI, and the path in it."""
     from pyarrow import fs
 
     if uri.startswith("file:"):
@@ -43,7 +44,7 @@ def write_posts(rendered: DataFrame, root: str) -> DataFrame:
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _fs_and_path(root)
+        filesystem, base = filesystem_of(root)
         out = []
         for pdf in batches:
             for run_date, lang, name, text in zip(pdf["run_date"], pdf["lang"], pdf["file_name"], pdf["file_text"]):
@@ -65,7 +66,7 @@ def read_posts(spark: SparkSession, root: str) -> DataFrame:
     """Every written post file read back whole: run_date, lang, file_name, content; no rows when none was written."""
     from pyarrow.fs import FileType
 
-    filesystem, base = _fs_and_path(root)
+    filesystem, base = filesystem_of(root)
     if filesystem.get_file_info(base).type == FileType.NotFound:
         return spark.createDataFrame([], "run_date date, lang string, file_name string, content string")
     raw = spark.read.option("basePath", root).text(f"{root.rstrip('/')}/run_date=*/lang=*/*.md", wholetext=True)
