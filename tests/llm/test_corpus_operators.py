@@ -153,6 +153,12 @@ def test_short_repeated_passages_go_wherever_they_stand(spark):
     assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(table(spark, texts)).collect()} == expected
 
 
+def test_line_dedup_keeps_columns_named_like_its_own(spark):
+    docs = table(spark, ["one\ntwo\nthree", "zero\none\ntwo"]).selectExpr("*", "1 AS _doc", "2 AS _row", "3 AS _repeated", "4 AS _given", "5 AS `a.b`")
+    rows = remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(0, "one\ntwo\nthree", "en", "x", 1, 1, 2, 3, 4, 5), (1, "zero", "en", "x", 1, 1, 2, 3, 4, 5)]
+
+
 def test_benchmark_passages(spark):
     item, short = words(7, 30), ["quick", "Zebra"]
     items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short)), (9, None), (10, " ".join(item))], "item_id long, text string")
