@@ -224,9 +224,11 @@ def test_licences(spark):
            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
            "in the documentation and/or other materials provided with the distribution.\n")
-    texts = [f"Hello. Released under the MIT License.\n{bsd}", "Licensed under the Apache License, Version 2.0.", "No license here.", None, ""]
+    endorsement = (f"Neither the name of {' '.join(words(63, 14))} nor the names of its contributors may be used to endorse or promote products derived "
+                   "from this software without specific prior written permission.")
+    texts = [f"Hello. Released under the MIT License.\n{bsd}", "Licensed under the Apache License, Version 2.0.", "No license here.", None, "", bsd + endorsement]
     rows = {r["doc_id"]: r["licenses"] for r in scan_licenses(table(spark, texts)).collect()}
-    assert rows == {0: ["BSD-2-Clause", "MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: []}
+    assert rows == {0: ["BSD-2-Clause", "MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: [], 5: ["BSD-3-Clause"]}
 
 
 def test_licence_notices_as_they_are_written(spark):
@@ -251,6 +253,18 @@ def test_licence_notices_as_they_are_written(spark):
         "This project is not licensed under the MIT License.": [],
         "This project is not\nlicensed under the MIT License.": [],
         "Nobody knows whether it is licensed under the MIT License.": [],
+        "We do not claim that this project\nis licensed under the MIT License.": [],
+        "Software licensed under the MIT License became popular.": [],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Dual-licensed under MIT or Apache-2.0.": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+        "It is distributed under the GPL.": ["GPL"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0\n==================================\n": ["MPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        f"{' '.join(words(60, 30))} is licensed under the MIT License, see {' '.join(words(61, 40))}.": ["MIT"],
+        f"Copyright 2020 {' '.join(words(62, 30))}, licensed under the ISC License": ["ISC"],
         "!" * 50_000 + "a license" + "\n" * 50_000 + "b " * 50_000: [],
     }
     rows = {r["doc_id"]: r["licenses"] for r in scan_licenses(table(spark, notices)).collect()}
