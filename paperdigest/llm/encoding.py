@@ -137,6 +137,6 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, keep: int = 800_000) -> WordEncoder:
     """The encoder of this Python worker; later tasks of the worker find its words already encoded."""
-    return WordEncoder(path)
+    return WordEncoder(path, keep)

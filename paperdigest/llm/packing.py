@@ -76,7 +76,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id_col:
     """Encode every text, append ``end_id`` and cut it into windows of ``size`` ids and a rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        # Workers live on between the steps of a longer job, and so do the words they keep.
+        encoder = word_encoder(tokenizer, keep=300_000)
         for batch in batches:
             for rows in text_slices(batch, text_col):
                 at, start, length, crc, total = [], [], [], [], []
