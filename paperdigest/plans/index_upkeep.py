@@ -36,7 +36,7 @@ def rebuild_index(index: VersionedIndex, feed: DataFrame, ledger: DataFrame, run
     ids = ledger.select(F.col("entry_id").alias("arxiv_id")).distinct()
     records = FD.usable(feed).withColumn("arxiv_id", X.short_id()).join(ids, "arxiv_id", "left_semi")
     papers = materialise(IN.latest_per_id(records, ["title", "authors", "summary", "published", "pdf_url", "categories"]))
-    nodes = build_nodes(papers, run, embed_model)
+    nodes = materialise(build_nodes(papers, run, embed_model))  # numbering sorts them, which reads them twice
     version = index.write(assign_node_ids(nodes, 1))
     index.publish(version)
     missing = ids.join(index.read().select("arxiv_id").distinct(), "arxiv_id", "left_anti")

@@ -92,12 +92,13 @@ def build_nodes(papers: DataFrame, run: RunParams, embed_model: Callable | None
     meta = IN.metadata(spread).join(spread.select("arxiv_id", "published"), "arxiv_id")
     windows = CH.word_windows(meta, text_col="text", keep=["arxiv_id", "metadata", "published"])
     if embed_model is None:
-        embedded = EM.embed_hash(windows, "text", "vector")
+        # Windows without a token are dropped before the embedding: a filter on the vector would compute it several times.
+        embedded = EM.embed_hash(windows.filter(X.has_token("text")), "text", "vector")
     else:
         # A paper with a failed window is held back whole: it stays out of the ledger and comes again next run.
         failed = F.count_if(F.col("embed_error").isNotNull() | F.col("vector").isNull()).over(Window.partitionBy("arxiv_id"))
         embedded = EM.embed_with_model(windows, embed_model, "text", "vector").withColumn("_failed", failed).filter("_failed = 0")
-    embedded = embedded.filter(F.col("vector").isNotNull())
+        embedded = embedded.filter(F.col("vector").isNotNull())
     return embedded.select(
         "arxiv_id",
         "chunk_no",

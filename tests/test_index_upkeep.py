@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import os
+import uuid
 
 import brute as B
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from paperdigest.params import DEFAULT_RUN
 from paperdigest.plans import backfill as BF
 from paperdigest.plans import index_upkeep as UK
+from paperdigest.plans.ingest_job import build_nodes
 from paperdigest.sources.store import Ledger, VectorIndex
 from paperdigest.sources.tables import Tables
 from paperdigest.sources.versions import VersionedIndex
@@ -39,6 +41,26 @@ def test_rebuild_holds_every_recorded_paper(spark, data_dir, scratch, scale):
     assert missing == {(p, "not embedded" if p in latest else "not in feed") for p in left_out}
 
 
+def test_rebuild_embeds_every_window_once(spark, data_dir, scratch):
+    def counting_model():
+        def embed(texts):
+            with open(f"{scratch}/{uuid.uuid4().hex}.texts", "w") as calls:
+                calls.write("x" * len(texts))
+            return [[1.0] * 64 for _ in texts]
+
+        return embed
+
+    t, index = Tables(spark, f"{data_dir}/sf0.001"), VersionedIndex(spark, f"{scratch}/index")
+    UK.rebuild_index(index, t.feed(), t.ledger(), DEFAULT_RUN, counting_model)
+    assert sum(os.path.getsize(f"{scratch}/{name}") for name in os.listdir(scratch) if name.endswith(".texts")) == index.read().count() > 0
+
+
+def test_default_embedding_is_computed_once_for_a_node(spark, data_dir):
+    papers = Tables(spark, f"{data_dir}/sf0.001").feed().withColumn("arxiv_id", F.col("entry_id_full"))
+    plan = build_nodes(papers, DEFAULT_RUN)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1
+
+
 def test_old_index_stays_until_the_new_one_is_published(spark, data_dir, scratch):
     path = Tables(spark, f"{data_dir}/sf0.001").path("index_nodes")
     index = VersionedIndex(spark, scratch, [path])
